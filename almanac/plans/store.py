@@ -68,6 +68,8 @@ class KeyedStore:
         replaced instead of keeping stale rows."""
         if buckets is None:
             buckets = merged.select(BUCKET).distinct()
+        if buckets.isEmpty():
+            return
         live = merged.withColumn(LIVE, F.lit(True))
         markers = buckets.select(BUCKET, F.lit(False).alias(LIVE))
         merged = live.unionByName(markers, allowMissingColumns=True)
