@@ -5,6 +5,8 @@ The tests run each statement in DuckDB and compare it with the Spark query.
 The statements share a few building blocks, written once below.
 """
 
+from almanac.plans.feed_sql import FEED_ORACLE_SQL
+
 # Bulk panel with NaN and infinities null, newest file per entity and year,
 # rows without any measure dropped.
 CLEAN_PANEL_SQL = """
@@ -356,6 +358,7 @@ FROM d JOIN n ON d.entity_code = n.entity_code AND d.year = n.year
 """
 
 ORACLE_SQL: dict[str, str] = {
+    **FEED_ORACLE_SQL,
     "clean_panel": CLEAN_PANEL_SQL,
     "drop_empty_rows": DROP_EMPTY_ROWS_SQL,
     "null_non_finite": NULL_NON_FINITE_SQL,

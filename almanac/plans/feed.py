@@ -23,6 +23,7 @@ from almanac.operators.joins import align_outer
 from almanac.operators.kpis import abs_change, cagr_attach, pct_change
 from almanac.schemas import REPORT_MEASURES
 from almanac.sources import pages as P
+from almanac.tables import materialize
 
 SERIES = ("request_code", "indicator_code")
 PANEL_KEYS = ("country", "countryiso3code", "year")
@@ -72,13 +73,14 @@ def first_per_year(obs: DataFrame) -> DataFrame:
 class FeedSeries:
     """Shared intermediate frames of the feed, built lazily from a page table.
 
-    All frames derive from one scan and parse of the pages; Spark reuses the
-    single fetch_id exchange wherever a query needs several of them.
+    All frames derive from one scan and parse of the pages: the parsed record
+    rows, clustered by fetch_id, are saved once to the checkpoint folder and
+    every branch (fetch choice, observations, failures) reads that copy.
     """
 
     def __init__(self, pages: DataFrame):
         self.pages = pages
-        self.rows = P.observation_rows(pages)
+        self.rows = materialize(P.observation_rows(pages))
         kept = self.rows.where(F.col("kept") & F.col("is_object") & F.col("year").isNotNull())
         self.obs = kept.select(*P.OBSERVATION_COLUMNS, "page")
         self.fetch_table = fetches(self.rows)

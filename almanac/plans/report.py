@@ -15,6 +15,7 @@ from almanac.plans.feed import PANEL_KEYS, FeedSeries, build_panel
 from almanac.schemas import REPORT_MEASURES
 from almanac.sources import fx
 from almanac.sources.sinks import write_single_csv
+from almanac.tables import materialize
 
 REPORT_ENTITY = ("country", "countryiso3code")
 REPORT_COLUMNS = (*PANEL_KEYS, *REPORT_MEASURES, *KPI_COLUMNS, "rate_usd_to_eur_avg",
@@ -49,7 +50,7 @@ def attach_rates(kpis: DataFrame, rates: DataFrame) -> DataFrame:
 def indicator_report(pages: DataFrame, catalog: DataFrame, fx_pages: DataFrame,
                      as_of_year: int = 2027, feed: FeedSeries | None = None) -> DataFrame:
     """The whole job as one lazy plan, 19 columns in report order."""
-    panel = build_panel(pages, catalog, feed)
+    panel = materialize(build_panel(pages, catalog, feed))
     kpis = panel_kpis(panel, list(REPORT_ENTITY))
     rates = report_rates(fx_pages, panel, as_of_year)
     return attach_rates(kpis, rates).select(*REPORT_COLUMNS)
@@ -68,7 +69,7 @@ def run_indicator_report(pages: DataFrame, catalog: DataFrame, fx_pages: DataFra
     (replacing earlier output) and return the row count. Nothing is written
     when no entity survives."""
     report = indicator_report(pages, catalog, fx_pages, as_of_year)
-    checkpointed = report.checkpoint() if report.sparkSession.sparkContext.getCheckpointDir() else report
+    checkpointed = materialize(report)
     if checkpointed.isEmpty():
         return RunResult(False, 0, out_path)
     write_single_csv(checkpointed, out_path, ["country", "year"])

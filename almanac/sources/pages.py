@@ -83,6 +83,18 @@ def page_items(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     return parsed.select(*cols, explode("records").alias("position", "item"))
 
 
+def _json_text(path: str) -> Column:
+    """A JSON scalar as text: a string's content, a number's digits. A
+    fractional number keeps a decimal point (11.0 stays 11.0, not 11); a
+    number written with an exponent is rendered from its double value."""
+    kind = F.schema_of_variant(F.expr(path))
+    text = _v(f"try_variant_get({path}, '$', 'string')")
+    as_double = _v(f"try_variant_get({path}, '$', 'double')").cast("string")
+    return (F.when(kind.startswith("DECIMAL") & ~text.contains("."), F.concat(text, F.lit(".0")))
+            .when(kind.isin("DOUBLE", "FLOAT"), as_double)
+            .otherwise(text))
+
+
 def with_record_fields(items: DataFrame) -> DataFrame:
     """Add the report's record fields as raw text, plus `is_object`.
 
@@ -96,7 +108,7 @@ def with_record_fields(items: DataFrame) -> DataFrame:
         "country": _v("try_variant_get(_rec.country, '$.value', 'string')"),
         "countryiso3code": _v("try_variant_get(_rec.countryiso3code, '$', 'string')"),
         "date": _v("try_variant_get(_rec.date, '$', 'string')"),
-        "value": _v("try_variant_get(_rec.value, '$', 'string')"),
+        "value": _json_text("_rec.value"),
     }).drop("_rec")
 
 

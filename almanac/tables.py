@@ -39,3 +39,35 @@ def spread(df: DataFrame, factor: int = 2) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores * factor)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder named by the session; a local temporary
+    folder is set only when the session names none (local runs and tests)."""
+    configured = checkpoint_dir(spark)
+    if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured
+    import tempfile
+    local = tempfile.mkdtemp(prefix="almanac-checkpoint-")
+    spark.sparkContext.setCheckpointDir(local)
+    return local
+
+
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write `df` once as Parquet under the shared checkpoint folder and read
+    it back.
+
+    Used for an expensive intermediate that several branches of one plan read
+    (parsed page records): it is computed once instead of once per branch,
+    and its lineage is cut, so a lost executor re-reads the saved copy rather
+    than re-parsing the raw pages. A Parquet write computes the rows once,
+    where an eager RDD checkpoint would compute them twice.
+    """
+    import uuid
+
+    base = ensure_checkpoint_dir(df.sparkSession)
+    path = os.path.join(base, "materialized", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
