@@ -71,3 +71,25 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     path = os.path.join(base, "materialized", f"{name}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Make a local Python package importable by the Python workers, once per
+    session, by zipping it into the checkpoint folder and adding it with
+    `addPyFile` (what `--py-files` does at submit time). Steps that run
+    Python on executors (`mapInPandas`) call this before planning."""
+    import shutil
+    import uuid
+
+    key = (id(spark.sparkContext), os.path.abspath(package_dir))
+    if key in _SHIPPED:
+        return
+    base = ensure_checkpoint_dir(spark)
+    target = os.path.join(base, "pyfiles", uuid.uuid4().hex)
+    archive = shutil.make_archive(target, "zip", os.path.dirname(os.path.abspath(package_dir)),
+                                  os.path.basename(os.path.abspath(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
