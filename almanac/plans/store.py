@@ -53,7 +53,9 @@ class KeyedStore:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_by]), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
-        return _exists(self.spark, os.path.join(self.path, "_SUCCESS"))
+        # Buckets only appear in the table folder when a staged write commits,
+        # and a dynamic partition overwrite leaves no _SUCCESS marker there.
+        return _exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).where(LIVE).drop(BUCKET, LIVE)
