@@ -45,8 +45,9 @@ def derive_total(df: DataFrame, a: str = "population", b: str = "gdp_per_capita_
 
 def abs_change(df: DataFrame, entity: Keys, period: Keys, value: str, out: str) -> DataFrame:
     """Value minus the previous row's value; null if either is null."""
-    w = series_window(entity, period)
-    return df.withColumn(out, finite_or_null(F.col(value) - F.lag(value).over(w)))
+    prev = f"_{out}_prev"
+    with_prev = df.withColumn(prev, F.lag(value).over(series_window(entity, period)))
+    return with_prev.withColumn(out, finite_or_null(F.col(value) - F.col(prev))).drop(prev)
 
 
 def _ratio_change(cur: Column, prev: Column) -> Column:
@@ -63,13 +64,17 @@ def pct_change(df: DataFrame, entity: Keys, period: Keys, value: str, out: str,
     is zero.
     """
     w = series_window(entity, period)
+    prev = f"_{out}_prev"
     if fill is None:
-        return df.withColumn(out, _ratio_change(F.col(value), F.lag(value).over(w)))
-    if fill != "forward":
+        cur, base = value, df
+    elif fill == "forward":
+        cur = f"_{out}_filled"
+        base = df.withColumn(cur, F.last(value, ignorenulls=True).over(_running(entity, period)))
+    else:
         raise ValueError(f"unknown fill {fill!r}")
-    tmp = f"_{out}_filled"
-    filled = df.withColumn(tmp, F.last(value, ignorenulls=True).over(_running(entity, period)))
-    return filled.withColumn(out, _ratio_change(F.col(tmp), F.lag(tmp).over(w))).drop(tmp)
+    with_prev = base.withColumn(prev, F.lag(cur).over(w))
+    out_df = with_prev.withColumn(out, _ratio_change(F.col(cur), F.col(prev))).drop(prev)
+    return out_df if cur == value else out_df.drop(cur)
 
 
 def _growth(first: Column, last: Column, k: Column) -> Column:
@@ -91,12 +96,16 @@ def cagr_attach(df: DataFrame, entity: Keys, period: Keys, value: str, out: str,
     })
     k = F.least(F.col(n), F.lit(window))
     whole = _whole(entity, period)
-    first = F.max(F.when(F.col(value).isNotNull() & (F.col(idx) == F.col(n) - k + 1), F.col(value))).over(whole)
-    last = F.last(value, ignorenulls=True).over(whole)
-    result = with_counts.withColumn(out, _growth(first, last, k))
+    first, last = f"_{out}_first", f"_{out}_last"
+    ends = with_counts.withColumns({
+        first: F.max(F.when(F.col(value).isNotNull() & (F.col(idx) == F.col(n) - k + 1),
+                            F.col(value))).over(whole),
+        last: F.last(value, ignorenulls=True).over(whole),
+    })
+    result = ends.withColumn(out, _growth(F.col(first), F.col(last), k))
     if count_out:
         result = result.withColumn(count_out, F.col(n))
-    return result.drop(idx, n)
+    return result.drop(idx, n, first, last)
 
 
 def cagr_summary(df: DataFrame, entity: Keys, period: Keys, values: dict[str, str],
@@ -118,8 +127,10 @@ def rolling_mean(df: DataFrame, entity: Keys, period: Keys, value: str, out: str
                  window: int = 5, min_periods: int = 1) -> DataFrame:
     """Mean of the non-null values among this row and the `window - 1` before it."""
     w = _trailing(entity, period, window)
-    mean = F.when(F.count(value).over(w) >= min_periods, F.avg(value).over(w))
-    return df.withColumn(out, finite_or_null(mean))
+    cnt, avg = f"_{out}_count", f"_{out}_avg"
+    framed = df.withColumns({cnt: F.count(value).over(w), avg: F.avg(value).over(w)})
+    mean = F.when(F.col(cnt) >= min_periods, F.col(avg))
+    return framed.withColumn(out, finite_or_null(mean)).drop(cnt, avg)
 
 
 def rolling_compound(df: DataFrame, entity: Keys, period: Keys, value: str, out: str,
@@ -128,9 +139,11 @@ def rolling_compound(df: DataFrame, entity: Keys, period: Keys, value: str, out:
     row and the `window - 1` before it. Zero and negative factors count as they
     are, which `exp(sum(log))` could not do."""
     w = _trailing(entity, period, window)
-    prod = F.product(1 + F.col(value) / 100).over(w)
-    compound = F.when(F.count(value).over(w) >= min_periods, (prod - 1) * 100)
-    return df.withColumn(out, finite_or_null(compound))
+    cnt, prod = f"_{out}_count", f"_{out}_prod"
+    framed = df.withColumns({cnt: F.count(value).over(w),
+                             prod: F.product(1 + F.col(value) / 100).over(w)})
+    compound = F.when(F.col(cnt) >= min_periods, (F.col(prod) - 1) * 100)
+    return framed.withColumn(out, finite_or_null(compound)).drop(cnt, prod)
 
 
 KPI_COLUMNS = (
