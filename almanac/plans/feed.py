@@ -15,12 +15,13 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.operators.clean import dedupe_first, drop_empty_rows
 from almanac.operators.joins import align_outer
 from almanac.operators.kpis import abs_change, cagr_attach, pct_change
+from almanac.operators.sequence import previous_in_order
 from almanac.schemas import REPORT_MEASURES
 from almanac.sources import pages as P
 from almanac.tables import materialize
@@ -193,9 +194,10 @@ def value_revisions(pages: DataFrame) -> DataFrame:
     """Values that changed between consecutive fetches (by page-1 fetched_at,
     then fetch_id) of the same series; null equals null but not a number."""
     feed = FeedSeries(pages)
-    w = Window.partitionBy(*SERIES).orderBy("p1_fetched_at", "fetch_id")
-    pairs = feed.fetch_table.withColumn("prev_fetch_id", F.lag("fetch_id").over(w)).where(
-        F.col("prev_fetch_id").isNotNull())
+    # The all-areas series is fetched in every run, so the previous fetch is
+    # found per series and day of page-1 fetch time, not per series alone.
+    pairs = previous_in_order(feed.fetch_table, SERIES, ["p1_fetched_at", "fetch_id"], ["fetch_id"],
+                              F.to_date("p1_fetched_at")).where(F.col("prev_fetch_id").isNotNull())
     dedup = feed.deduped().select("fetch_id", "year", "value")
     new = dedup.join(pairs.select("fetch_id", "prev_fetch_id", *SERIES), "fetch_id")
     old = dedup.select(F.col("fetch_id").alias("prev_fetch_id"), "year", F.col("value").alias("old_value"))
