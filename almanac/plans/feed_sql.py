@@ -193,7 +193,8 @@ a AS (SELECT fetch_id, page, any_value(request_code) AS request_code, any_value(
              arg_min(fetched_at, (fetched_at, page_id)) FILTER (WHERE NOT good) AS first_failure_at,
              min((fetched_at, page_id)) FILTER (WHERE NOT good) AS first_fail,
              max((fetched_at, page_id)) FILTER (WHERE good) AS last_good,
-             arg_max(http_status, (fetched_at, page_id)) AS last_status
+             -- wrapped in a struct so that a timeout (null status) on the last attempt is kept
+             arg_max({{'s': http_status}}, (fetched_at, page_id)).s AS last_status
       FROM s GROUP BY fetch_id, page)
 SELECT fetch_id, page, request_code, indicator_code, n_attempts, n_failed, first_failure_at,
        coalesce(last_good > first_fail, false) AS recovered, last_status

@@ -16,7 +16,7 @@ ORDERED = {"sort_panel"}
 SIGNED_ZERO_TEXT = {"coerce_numeric": ("value", "-0.0", "0.0")}
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_sql(spark, name, sf):
     root = os.path.join(data_root(), sf)
