@@ -5,7 +5,8 @@ logs the newly landed pages, rebuilds only the entities they touch from all
 pages landed so far, and replaces those entities' rows in the stored report.
 A new year changes an entity's growth and rolling values, so an entity is
 always replaced whole. The rates depend on the earliest panel year, so when
-the rate table changes every row is rewritten. The landing point reached is
+the rate table changes every row gets the new rates; rows of untouched
+entities keep their stored values and KPIs, so their pages are not read again. The landing point reached is
 saved after each refresh; a refresh that stops midway is simply repeated,
 since each step overwrites what it wrote before.
 """
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 
 from almanac.operators.kpis import panel_kpis
 from almanac.plans.feed import build_panel
+from almanac.operators.currency import EUR_COLUMNS
 from almanac.plans.report import REPORT_COLUMNS, REPORT_ENTITY, attach_rates, report_rates
 from almanac.plans.store import KeyedStore, _exists
 from almanac.schemas import INDICATOR_PAGES
+from almanac.tables import materialize
 
 
 class ReportRefresher:
@@ -75,17 +78,27 @@ class ReportRefresher:
             self.point_path)
         return point["n"]
 
-    def _rows(self, pages: DataFrame, rates: DataFrame) -> DataFrame:
-        panel = build_panel(pages, self.catalog, keep_request_code=True)
+    @staticmethod
+    def _rows(panel: DataFrame, rates: DataFrame) -> DataFrame:
         kpis = panel_kpis(panel, list(REPORT_ENTITY))
         return attach_rates(kpis, rates).select("request_code", *REPORT_COLUMNS)
 
+    @staticmethod
+    def _repriced(stored: DataFrame, rates: DataFrame) -> DataFrame:
+        """Stored rows with new rates: panel values and KPIs do not depend on
+        the rates, so only the rate and euro columns are computed again."""
+        unpriced = stored.drop("rate_usd_to_eur_avg", *EUR_COLUMNS.values())
+        return attach_rates(unpriced, rates).select("request_code", *REPORT_COLUMNS)
+
     def _update(self, all_pages: DataFrame, touched: DataFrame) -> None:
         touched_pages = all_pages.join(touched, "request_code", "left_semi")
-        partial = build_panel(touched_pages, self.catalog, keep_request_code=True)
+        # Parsed once per refresh: the rate horizon and the new rows read it.
+        partial = materialize(build_panel(touched_pages, self.catalog, keep_request_code=True),
+                              "refresh_panel")
+        kept = None
         if self.store.exists():
-            others = self.store.read().join(touched, "request_code", "left_anti").select("year")
-            years = others.unionByName(partial.select("year"))
+            kept = self.store.read().join(touched, "request_code", "left_anti")
+            years = kept.select("year").unionByName(partial.select("year"))
         else:
             years = partial.select("year")
         rates = report_rates(self.fx_pages, years, self.as_of_year)
@@ -95,14 +108,18 @@ class ReportRefresher:
             rates_changed = old.exceptAll(rates).count() > 0 or rates.exceptAll(old).count() > 0
         if rates_changed:
             # The rates read the stored report, which is about to be replaced:
-            # stage them first.
+            # stage them first. Untouched entities keep their stored values
+            # and KPIs and only get the new rates.
             staged = self.rates_path + "_next"
             rates.write.mode("overwrite").parquet(staged)
             rates = self.spark.read.parquet(staged)
-            self.store.overwrite(self._rows(all_pages, rates))
+            rows = self._rows(partial, rates)
+            if kept is not None:
+                rows = rows.unionByName(self._repriced(kept, rates))
+            self.store.overwrite(rows)
             rates.write.mode("overwrite").parquet(self.rates_path)
         else:
-            self.store.replace_groups(self._rows(touched_pages, rates), ["request_code"], touched)
+            self.store.replace_groups(self._rows(partial, rates), ["request_code"], touched)
 
     def report(self) -> DataFrame:
         return self.store.read().select(*REPORT_COLUMNS)

@@ -67,17 +67,28 @@ class KeyedStore:
     def _write(self, merged: DataFrame, buckets: DataFrame | None = None) -> None:
         """Stage `merged` and replace its buckets. Every rewritten bucket also
         gets one marker row, so a bucket whose rows were all removed is still
-        replaced instead of keeping stale rows."""
-        if buckets is None:
-            buckets = merged.select(BUCKET).distinct()
-        if buckets.isEmpty():
-            return
+        replaced instead of keeping stale rows.
+
+        The rows are computed once, by the staging write; the buckets to
+        replace (those of `buckets` and of the staged rows) and their markers
+        are read back from the staged copy."""
         live = merged.withColumn(LIVE, F.lit(True))
-        markers = buckets.select(BUCKET, F.lit(False).alias(LIVE))
-        merged = live.unionByName(markers, allowMissingColumns=True)
+        schema = live.schema
         staging = self._staging()
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        live.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
+        staged_buckets = self.spark.read.schema(schema).parquet(staging).select(BUCKET)
+        if buckets is not None:
+            staged_buckets = staged_buckets.unionByName(buckets.select(BUCKET))
+        replaced = staged_buckets.distinct()
+        if replaced.isEmpty():
+            return
+        markers = replaced.select(*[
+            F.col(BUCKET) if f.name == BUCKET else
+            F.lit(False).alias(LIVE) if f.name == LIVE else
+            F.lit(None).cast(f.dataType).alias(f.name)
+            for f in schema])
+        markers.write.mode("append").partitionBy(BUCKET).parquet(staging)
+        staged = self.spark.read.schema(schema).parquet(staging)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
 
