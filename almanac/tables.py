@@ -73,23 +73,24 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-_SHIPPED: set[tuple[int, str]] = set()
+_SHIPPED: set[tuple[str, str]] = set()
 
 
-def ship_package(spark: SparkSession, package_dir: str) -> None:
-    """Make a local Python package importable by the Python workers, once per
-    session, by zipping it into the checkpoint folder and adding it with
-    `addPyFile` (what `--py-files` does at submit time). Steps that run
-    Python on executors (`mapInPandas`) call this before planning."""
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package (this one by default) importable by the Python
+    workers, once per Spark application, as `--py-files` does at submit time:
+    it is zipped into a local temporary file that `addPyFile` sends to every
+    executor. Steps that run Python on executors call this before planning."""
     import shutil
-    import uuid
+    import tempfile
 
-    key = (id(spark.sparkContext), os.path.abspath(package_dir))
+    package = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = (spark.sparkContext.applicationId, package)
     if key in _SHIPPED:
         return
-    base = ensure_checkpoint_dir(spark)
-    target = os.path.join(base, "pyfiles", uuid.uuid4().hex)
-    archive = shutil.make_archive(target, "zip", os.path.dirname(os.path.abspath(package_dir)),
-                                  os.path.basename(os.path.abspath(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    if os.path.isdir(package):  # else it was itself imported from a shipped zip
+        name = os.path.basename(package)
+        archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="almanac-py-"), name), "zip",
+                                      os.path.dirname(package), name)
+        spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(key)
