@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.sampling import at_most, fold
-from almanac.llm.texts import Words, chunks, cut_words
+from almanac.llm.texts import Words, chunks, cut_words, mix
 from almanac.tables import ship_package
 
 #: Cells that words are hashed into.
@@ -29,14 +29,21 @@ _ENDS[[0x0A, *b".!?"]] = True
 
 @dataclass
 class ToxicityModel:
-    """Weight of each hashed word, and the bias of every sentence."""
+    """Weight of each hashed word and word stem, and the bias of every sentence."""
 
     weights: np.ndarray
     bias: float
 
 
 def _features(words: Words) -> np.ndarray:
-    return (words.hashes >> np.uint64(46)).astype(np.int32)
+    """Two cells for each word, of the word itself and of its first four
+    bytes, so that unseen endings of a known stem count too."""
+    padded = np.append(words.buffer, np.zeros(4, np.uint8)).astype(np.uint64)
+    stem = np.zeros(len(words.starts), np.uint64)
+    for i in range(4):
+        stem = stem << np.uint64(8) | np.where(words.starts + i < words.ends, padded[words.starts + i], 0).astype(np.uint64)
+    cells = np.stack([words.hashes, mix(stem + np.uint64(1))], axis=1) >> np.uint64(46)
+    return cells.astype(np.int32)
 
 
 def _sentences(words: Words) -> np.ndarray:
@@ -73,8 +80,8 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = 20_000, min_associati
                 flags[firsts] = True
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"], "toxic": part["toxic"],
-                    "cells": [cells[a:b] for a, b in zip(words.bounds, words.bounds[1:])],
-                    "lengths": [np.diff(np.flatnonzero(np.append(flags[a:b], True))).astype(np.int32)
+                    "cells": [cells[a:b].ravel() for a, b in zip(words.bounds, words.bounds[1:])],
+                    "lengths": [2 * np.diff(np.flatnonzero(np.append(flags[a:b], True))).astype(np.int32)
                                 for a, b in zip(words.bounds, words.bounds[1:])]})
 
     sample = rows.select("doc_id", F.col("toxic").cast("int"), F.col("text").cast("binary").alias("text")).mapInPandas(
@@ -133,10 +140,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]
                 words = cut_words(part["_text"], alphanumeric=True)
                 firsts = _sentences(words)
                 # A word counts once in a sentence, as in training.
-                owner = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(words.starts))))
-                weight = model.value.weights[_features(words)]
+                owner = np.repeat(np.arange(len(firsts)), 2 * np.diff(np.append(firsts, len(words.starts))))
+                cells = _features(words).ravel()
+                weight = model.value.weights[cells]
                 rows = np.flatnonzero(weight)
-                _, once = np.unique(owner[rows] * CELLS + _features(words)[rows], return_index=True)
+                _, once = np.unique(owner[rows] * CELLS + cells[rows], return_index=True)
                 logits = model.value.bias + np.bincount(owner[rows[once]], weight[rows[once]], len(firsts))
                 bounds = np.searchsorted(firsts, words.bounds)
                 scores = -np.expm1(-_noisy_or(logits, bounds))
