@@ -53,12 +53,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def hash_spans(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of the bytes of each span `starts[i]:ends[i]`; spans aren't empty."""
-    up, down = _Powers.of(len(buffer) + 1)
-    sums = np.cumsum((buffer.astype(np.uint64) + np.uint64(1)) * up[:len(buffer)], dtype=np.uint64)
-    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    return mix((sums[ends - 1] - before) * down[starts])
+class Spans:
+    """Hashes of any byte spans of a buffer, in constant time for each."""
+
+    def __init__(self, buffer: np.ndarray) -> None:
+        up, self._down = _Powers.of(len(buffer) + 1)
+        self._sums = np.zeros(len(buffer) + 1, np.uint64)
+        np.cumsum((buffer.astype(np.uint64) + np.uint64(1)) * up[:len(buffer)], out=self._sums[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
 
 @dataclass
@@ -91,7 +95,7 @@ def cut_words(texts: Sequence[bytes | None], alphanumeric: bool = False) -> Word
     inside = ~(_NOT_ALNUM if alphanumeric else _WHITE)[buffer]
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges[::2], edges[1::2]
-    hashes = hash_spans(buffer, starts, ends)
+    hashes = Spans(buffer).hashes(starts, ends)
     lengths = np.fromiter((len(t or b"") + 1 for t in texts), np.int64, len(texts))
     bounds = np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)]))
     return Words(bounds, hashes, starts, ends, buffer, data)

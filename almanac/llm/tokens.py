@@ -15,7 +15,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import SparkSession
 
-from almanac.llm.texts import hash_spans
+from almanac.llm.texts import Spans
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -84,7 +84,7 @@ class WordCoder:
         starts, ends = edges[:-1], edges[1:]
         own = ~np.isin(starts, stops, assume_unique=True)
         starts, ends = starts[own], ends[own]
-        distinct, first, which = np.unique(hash_spans(buffer, starts, ends), return_index=True, return_inverse=True)
+        distinct, first, which = np.unique(Spans(buffer).hashes(starts, ends), return_index=True, return_inverse=True)
         keys = distinct.tolist()
         new = [i for i, h in enumerate(keys) if h not in self._known]
         if new:
