@@ -101,10 +101,10 @@ def cut_words(texts: Sequence[bytes | None], alphanumeric: bool = False) -> Word
     return Words(bounds, hashes, starts, ends, buffer, data)
 
 
-def chunks(frame: pd.DataFrame, column: str = "text") -> Iterator[pd.DataFrame]:
-    """Consecutive rows of `frame` holding about `CHUNK_BYTES` of text each."""
+def chunks(frame: pd.DataFrame, column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pd.DataFrame]:
+    """Consecutive rows of `frame` holding about `size` bytes of text each."""
     sizes = np.fromiter((len(t or b"") + 1 for t in frame[column]), np.int64, len(frame))
-    part = np.cumsum(sizes) // CHUNK_BYTES
+    part = np.cumsum(sizes) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(frame)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
