@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.llm.sampling import at_most, fold
-from almanac.llm.texts import chunks
+from almanac.llm.texts import add_columns, chunks
 from almanac.tables import ship_package
 
 #: Cells that byte 4-grams are hashed into.
@@ -112,25 +112,18 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], kee
     names, table = model
     model = docs.sparkSession.sparkContext.broadcast(table)
 
-    def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in chunks(batch, "_text"):
-                out = part.drop(columns="_text").assign(lang_pred=UNDETERMINED, score=0.0)
-                rows = np.flatnonzero(part["_text"].notna().to_numpy()) if names else []
-                found = [([], [])] * len(part)
-                if len(rows):
-                    shares = mixtures(list(part["_text"].iloc[rows]), model.value)
-                    for row, own in zip(rows, shares):
-                        order = [i for i in np.argsort(-own, kind="stable") if own[i] > 0]
-                        found[row] = ([names[i] for i in order], [float(min(own[i], 1)) for i in order])
-                    out["lang_pred"] = [x[0][0] if x[0] else UNDETERMINED for x in found]
-                    out["score"] = [x[1][0] if x[1] else 0.0 for x in found]
-                yield out.assign(languages=[x[0] for x in found], shares=[x[1] for x in found])
+    def identify(texts: pd.Series) -> pd.DataFrame:
+        found = [([], [])] * len(texts)
+        rows = np.flatnonzero(texts.notna().to_numpy()) if names else []
+        if len(rows):
+            for row, own in zip(rows, mixtures(list(texts.iloc[rows]), model.value)):
+                order = [i for i in np.argsort(-own, kind="stable") if own[i] > 0]
+                found[row] = ([names[i] for i in order], [float(min(own[i], 1)) for i in order])
+        return pd.DataFrame({"lang_pred": [x[0][0] if x[0] else UNDETERMINED for x in found], "score": [x[1][0] if x[1] else 0.0 for x in found],
+                             "languages": [x[0] for x in found], "shares": [x[1] for x in found]})
 
     letters = F.when(F.col("text").rlike(r"\p{L}"), F.lower("text").cast("binary"))
-    rows = docs.select(*keep, letters.alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_text")
-    return rows.mapInPandas(identify, f"{schema}, lang_pred string, score double, languages array<string>, shares array<double>")
+    return add_columns(docs, keep, letters, identify, "lang_pred string, score double, languages array<string>, shares array<double>")
 
 
 def document_languages(spark, root: str) -> DataFrame:

@@ -7,11 +7,13 @@ its bytes alone: it is the same in every task, run and machine.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: Bytes of text cut at once; a longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 20
@@ -111,13 +113,19 @@ def chunks(frame: pd.DataFrame, column: str = "text", size: int = CHUNK_BYTES) -
             yield frame.iloc[a:b]
 
 
+def add_columns(docs: DataFrame, keep: Sequence[str], text: Column, found: Callable[[pd.Series], pd.DataFrame], schema: str) -> DataFrame:
+    """The `keep` columns of `docs`, which stay in the JVM, and the columns of
+    `schema` that `found` gives for chunks of `text`, a row for each text."""
+    @F.pandas_udf(schema)
+    def every(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = [found(x["text"].reset_index(drop=True)) for x in chunks(batch.to_frame("text"))]
+            yield pd.concat(parts, ignore_index=True) if parts else found(batch)
+
+    return docs.select(*keep, every(text).alias("_found")).select(*keep, "_found.*")
+
+
 def sums_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of the values of each text; 0 for texts without words."""
     total = np.concatenate([np.zeros((1, *values.shape[1:]), values.dtype), np.cumsum(values, axis=0)])
     return total[bounds[1:]] - total[bounds[:-1]]
-
-
-def concat(parts: Iterable[pd.DataFrame], columns: Sequence[str]) -> pd.DataFrame:
-    """One frame of all parts; empty with `columns` when there is none."""
-    parts = list(parts)
-    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=list(columns))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.sampling import at_most, fold
-from almanac.llm.texts import Words, chunks, cut_words, mix
+from almanac.llm.texts import Words, add_columns, chunks, cut_words, mix
 from almanac.tables import ship_package
 
 #: Cells that words are hashed into.
@@ -61,15 +61,15 @@ def _noisy_or(logits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def fit_toxicity(labelled: DataFrame, max_documents: int = 20_000, min_association: float = 4.0,
+def fit_toxicity(labelled: DataFrame, min_association: float = 4.0,
                  rounds: int = 150, decay: float = 1e-4, seed_bias: float = -6.0) -> ToxicityModel:
     """Fit on `labelled` (doc_id, text, toxic); rows with a null text or label
-    are skipped, and about `max_documents` documents are read at most. Only
-    words whose number of toxic documents lies `min_association` standard
-    deviations or more from chance carry weight, so that rare words are not
-    learned by heart."""
+    are skipped, and `labelled` is bounded (see `labelled_texts`). Only words
+    whose number of toxic documents lies `min_association` standard deviations
+    or more from chance carry weight, so that rare words are not learned by
+    heart."""
     ship_package(labelled.sparkSession)
-    rows = at_most(labelled.where("text is not null and toxic is not null"), "doc_id", max_documents)
+    rows = labelled.where("text is not null and toxic is not null")
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -134,48 +134,44 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in chunks(batch, "_text"):
-                words = cut_words(part["_text"], alphanumeric=True)
-                firsts = _sentences(words)
-                # A word counts once in a sentence, as in training.
-                owner = np.repeat(np.arange(len(firsts)), 2 * np.diff(np.append(firsts, len(words.starts))))
-                cells = _features(words).ravel()
-                weight = model.value.weights[cells]
-                rows = np.flatnonzero(weight)
-                _, once = np.unique(owner[rows] * CELLS + cells[rows], return_index=True)
-                logits = model.value.bias + np.bincount(owner[rows[once]], weight[rows[once]], len(firsts))
-                bounds = np.searchsorted(firsts, words.bounds)
-                scores = -np.expm1(-_noisy_or(logits, bounds))
-                found: list[list[str]] = [[] for _ in range(len(part))]
-                toxic = np.flatnonzero(logits >= 0)
-                for i in toxic[np.argsort(-logits[toxic], kind="stable")]:
-                    own = found[np.searchsorted(bounds, i, side="right") - 1]
-                    if len(own) < spans:
-                        last = firsts[i + 1] if i + 1 < len(firsts) else len(words.starts)
-                        own.append((int(words.starts[firsts[i]]), int(words.ends[last - 1])))
-                sizes = np.concatenate([[0], np.cumsum([len(t or b"") + 1 for t in part["_text"]])])
-                texts = [[t[a - at:b - at].decode("utf-8", "replace") for a, b in own] if own else []
-                         for own, t, at in zip(found, part["_text"], sizes)]
-                yield part.drop(columns="_text").assign(score=np.clip(scores, 0, 1), predicted=(scores >= 0.5).astype(int),
-                                                        sentences=texts)
-
-    rows = docs.select(*keep, F.col("text").cast("binary").alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_text")
-    return rows.mapInPandas(score, f"{schema}, score double, predicted int, sentences array<string>")
-
-
-def labelled_texts(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
-    """Texts of `docs` that have a toxicity label."""
-    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+    def score(part: pd.Series) -> pd.DataFrame:
+        words = cut_words(part, alphanumeric=True)
+        firsts = _sentences(words)
+        # A feature counts once in a sentence, as in training.
+        owner = np.repeat(np.arange(len(firsts)), 2 * np.diff(np.append(firsts, len(words.starts))))
+        cells = _features(words).ravel()
+        weight = model.value.weights[cells]
+        rows = np.flatnonzero(weight)
+        _, once = np.unique(owner[rows] * CELLS + cells[rows], return_index=True)
+        logits = model.value.bias + np.bincount(owner[rows[once]], weight[rows[once]], len(firsts))
+        bounds = np.searchsorted(firsts, words.bounds)
+        scores = np.clip(-np.expm1(-_noisy_or(logits, bounds)), 0, 1)
+        found: list[list[tuple[int, int]]] = [[] for _ in range(len(part))]
+        toxic = np.flatnonzero(logits >= 0)
+        for i in toxic[np.argsort(-logits[toxic], kind="stable")]:
+            own = found[np.searchsorted(bounds, i, side="right") - 1]
+            if len(own) < spans:
+                last = firsts[i + 1] if i + 1 < len(firsts) else len(words.starts)
+                own.append((int(words.starts[firsts[i]]), int(words.ends[last - 1])))
+        sizes = np.concatenate([[0], np.cumsum([len(t or b"") + 1 for t in part])])
+        texts = [[t[a - at:b - at].decode("utf-8", "replace") for a, b in own] for own, t, at in zip(found, part, sizes)]
+        return pd.DataFrame({"score": scores, "predicted": (scores >= 0.5).astype(np.int32), "sentences": texts})
+
+    return add_columns(docs, keep, F.col("text").cast("binary"), score, "score double, predicted int, sentences array<string>")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> DataFrame:
+    """Texts of `docs` with their toxic label. About `max_documents` labels are
+    used at most, so few that they can be broadcast."""
+    known = at_most(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id", max_documents)
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document. Documents whose crc32(doc_id) is divisible
     by 5 are held out: the model learns from the labels of the others."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    model = fit_toxicity(labelled_texts(spark, root, docs.where(fold("doc_id", 5) != 0)))
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    model = fit_toxicity(labelled_texts(docs, labels.where(fold("doc_id", 5) != 0)))
     held = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
     return score_toxicity(docs, model).select("doc_id", held.alias("held_out"), "score", "predicted", "sentences")
