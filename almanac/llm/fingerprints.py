@@ -65,7 +65,7 @@ def _sample(draw: int) -> Column:
 def sample_texts(texts: DataFrame, keys: list[str]) -> DataFrame:
     """Fingerprints of `texts` (`keys`, text): `keys` and samples, an array.
 
-    Texts without a word, null included, share one fingerprint. If `texts` is
+    A null text counts as empty, and all empty texts are equal. If `texts` is
     partitioned by some of `keys`, nothing is shuffled.
     """
     terms = texts.select(*keys, F.explode(F.split(F.lower(F.coalesce("text", F.lit(""))), PHRASE_END)).alias("phrase"))
