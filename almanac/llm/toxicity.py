@@ -71,46 +71,54 @@ def fit_toxicity(labelled: DataFrame, min_association: float = 4.0,
     ship_package(labelled.sparkSession)
     rows = labelled.where("text is not null and toxic is not null")
 
+    rows = rows.select("doc_id", F.col("toxic").cast("int"), F.col("text").cast("binary").alias("text"))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in chunks(batch):
+                words = cut_words(part["text"], alphanumeric=True)
+                seen = np.unique(np.repeat(words.owners(), 2) * CELLS + _features(words).ravel())
+                label = part["toxic"].to_numpy(float)[seen // CELLS]
+                within, toxic = np.bincount(seen % CELLS, minlength=CELLS), np.bincount(seen % CELLS, label, CELLS)
+                cells = np.flatnonzero(within)
+                yield pd.DataFrame({"cell": cells, "n": within[cells], "toxic": toxic[cells].astype(int)})
+
+    counts = rows.mapInPandas(count, "cell long, n long, toxic long").groupBy("cell").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    share = rows.agg(F.avg("toxic")).first()[0] or 0.0
+    away = F.abs(F.col("toxic") - F.lit(share) * F.col("n"))
+    used = np.array(sorted(r.cell for r in counts.where(away > min_association * F.sqrt(F.lit(share * (1 - share)) * F.col("n"))).select("cell").collect()), int)
+    number = np.full(CELLS, -1, np.int32)
+    number[used] = np.arange(len(used))
+
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The used words of each sentence; a word counts once in a sentence."""
         for batch in batches:
             for part in chunks(batch):
                 words = cut_words(part["text"], alphanumeric=True)
-                cells, firsts = _features(words), _sentences(words)
-                flags = np.zeros(len(cells), bool)
-                flags[firsts] = True
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"], "toxic": part["toxic"],
-                    "cells": [cells[a:b].ravel() for a, b in zip(words.bounds, words.bounds[1:])],
-                    "lengths": [2 * np.diff(np.flatnonzero(np.append(flags[a:b], True))).astype(np.int32)
-                                for a, b in zip(words.bounds, words.bounds[1:])]})
-
-    sample = rows.select("doc_id", F.col("toxic").cast("int"), F.col("text").cast("binary").alias("text")).mapInPandas(
-        features, "doc_id long, toxic int, cells array<int>, lengths array<int>").toPandas()
-    sample = sample[sample["cells"].map(len) > 0].sort_values("doc_id")
+                firsts = _sentences(words)
+                owner = np.repeat(np.arange(len(firsts)), 2 * np.diff(np.append(firsts, len(words.starts))))
+                known = number[_features(words).ravel()]
+                pairs = np.unique(owner[known >= 0] * CELLS + known[known >= 0])
+                bounds = np.searchsorted(firsts, words.bounds)
+                cuts = np.searchsorted(pairs, bounds * CELLS)
+                yield pd.DataFrame({"doc_id": part["doc_id"], "toxic": part["toxic"], "sentences": np.diff(bounds),
+                                    "pairs": [pairs[i:j] - at * CELLS for i, j, at in zip(cuts, cuts[1:], bounds)]})
+
+    sample = rows.mapInPandas(features, "doc_id long, toxic int, sentences int, pairs array<long>").where("sentences > 0").toPandas()
     if not len(sample):
         return ToxicityModel(np.zeros(CELLS), seed_bias)
+    sample = sample.sort_values("doc_id")
     label = sample["toxic"].to_numpy(float)
-    cells = np.concatenate(sample["cells"].to_numpy())
-    lengths = np.concatenate(sample["lengths"].to_numpy())
-    bounds = np.concatenate([[0], np.cumsum(sample["lengths"].map(len))])
-    owner = np.repeat(np.arange(len(sample)), sample["cells"].map(len))
-    seen = np.unique(owner * CELLS + cells)
-    within = np.bincount(seen % CELLS, minlength=CELLS)
-    share = label.mean()
-    excess = np.bincount(seen % CELLS, label[seen // CELLS], CELLS) - share * within
-    used = np.flatnonzero(np.abs(excess) > min_association * np.sqrt(share * (1 - share) * within))
-    number = np.full(CELLS, -1)
-    number[used] = np.arange(len(used))
-    sentence = np.repeat(np.arange(len(lengths)), lengths)
-    known = number[cells] >= 0
-    pairs = np.unique(sentence[known] * len(used) + number[cells[known]])
-    sentence, word = pairs // max(len(used), 1), pairs % max(len(used), 1)
+    bounds = np.concatenate([[0], np.cumsum(sample["sentences"])])
+    pairs = np.concatenate(sample["pairs"].to_numpy()).astype(np.int64)
+    sentence = pairs // CELLS + np.repeat(bounds[:-1], sample["pairs"].map(len))
+    word = pairs % CELLS
     document = np.repeat(np.arange(len(sample)), np.diff(bounds))
     theta = np.zeros(len(used) + 1)
     theta[-1] = seed_bias
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):  # Adam over the whole sample
-        logits = theta[-1] + np.bincount(sentence, theta[word], len(lengths))
+        logits = theta[-1] + np.bincount(sentence, theta[word], bounds[-1])
         miss = _noisy_or(logits, bounds)
         # d loss / d(-log(1-p)) is 1 for a clean document and -(1-p)/p for a toxic one.
         slope = np.where(label > 0, -1 / np.expm1(np.clip(miss, 1e-9, 500)), 1.0)[document] / (1 + np.exp(-logits))
