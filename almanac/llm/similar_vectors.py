@@ -61,9 +61,12 @@ def robust_neighbours(unit: np.ndarray) -> np.ndarray:
     return out
 
 
-def range_search(unit: np.ndarray, graph: np.ndarray, least: float) -> np.ndarray:
-    """Pairs (row, row) found with a cosine of about `least` or more, both ways."""
-    n = len(unit)
+def range_search(unit: np.ndarray, first: np.ndarray, other: np.ndarray, least: float) -> np.ndarray:
+    """Pairs (row, row) found with a cosine of about `least` or more, both ways.
+    The neighbours of row i are `other[first[i]:first[i + 1]]`."""
+    n, degree = len(unit), np.diff(first)
+    column = np.arange(2 * DEGREE)  # the walk needs a few neighbours only
+    graph = np.where(column < degree[:, None], other[np.minimum(first[:-1, None] + column, max(len(other) - 1, 0))] if len(other) else -1, -1)
     at = np.full(n, int((unit @ unit.mean(axis=0)).argmax()))  # the medoid
     best = np.einsum("ij,ij->i", unit, unit[at])
     moving = np.arange(n)
@@ -84,9 +87,15 @@ def range_search(unit: np.ndarray, graph: np.ndarray, least: float) -> np.ndarra
         cosine = np.concatenate([np.einsum("ij,ij->i", unit[rows[i:i + (1 << 18)]], unit[columns[i:i + (1 << 18)]]) for i in range(0, len(pairs), 1 << 18)])
         found.append(pairs[cosine >= least - 1e-5])
         go = cosine >= least - SLACK
-        steps = graph[columns[go]]
-        pairs = (rows[go, None] * n + steps)[steps >= 0]
-        pairs = np.unique(pairs[~seen.flat[pairs]])
+        rows, columns, ahead = rows[go], columns[go], [np.zeros(0, np.int64)]
+        parts = np.cumsum(degree[columns]) >> 21
+        for part in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(parts)) + 1):
+            sizes = degree[columns[part]]
+            step = np.arange(sizes.sum()) + np.repeat(first[columns[part]] - np.cumsum(sizes) + sizes, sizes)
+            reached = np.repeat(rows[part] * n, sizes) + other[step]
+            ahead.append(np.unique(reached[~seen.flat[reached]]))
+            seen.flat[ahead[-1]] = True
+        pairs = np.concatenate(ahead)
     found = np.concatenate(found)
     found = np.unique(np.concatenate([found, found % n * n + found // n]))
     return np.stack([found // n, found % n], axis=1)[found // n != found % n]
@@ -120,18 +129,16 @@ def _search(least: float):
         owner, place = np.concatenate([owner[inside], place[inside]]), np.concatenate([place[inside], owner[inside]])
         edges = np.unique(owner * n + place)
         owner, place = edges // n, edges % n
-        first = np.searchsorted(owner, np.arange(n))
-        rank = np.arange(len(owner)) - first[owner]
-        graph = np.full((n, int(rank.max(initial=0)) + 1), -1)
-        graph[owner, rank] = place
-        pairs = range_search(_matrix(rows["vector"]), graph, least)
+        pairs = range_search(_matrix(rows["vector"]), np.searchsorted(owner, np.arange(n + 1)), place, least)
         exact = _matrix(rows["vector"], np.float64)
         cosine = np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", exact[x[:, 0]], exact[x[:, 1]]) for x in np.array_split(pairs, len(pairs) // (1 << 18) + 1))])
         pairs = pairs[cosine >= least]
         # Two nodes can meet in several shards; the first of these counts the link.
         shards = np.stack(rows["shards"])
-        own, theirs = shards[pairs[:, 0]], shards[pairs[:, 1]]
-        common = np.where((own[:, :, None] == theirs[:, None, :]).any(axis=2), own, np.iinfo(np.int64).max).min(axis=1)
+        common = np.full(len(pairs), np.iinfo(np.int64).max)
+        for i in range(shards.shape[1]):
+            own = shards[pairs[:, 0], i]
+            common = np.where((shards[pairs[:, 1]] == own[:, None]).any(axis=1), np.minimum(common, own), common)
         counted = pairs[common == rows["shard"].iloc[0]]
         links = np.bincount(counted[:, 0], rows["copies"].to_numpy(float)[counted[:, 1]], n)
         return pd.DataFrame({"a": nodes, "b": nodes[_roots(pairs, n)], "links": links.astype(np.int64)})
