@@ -426,10 +426,10 @@ def retry_outcomes(spark, root):
 
 
 def approx_reporters_per_year(spark, root):
-    """Approximate distinct reporting entities per indicator and year."""
+    """Distinct reporting entities per indicator and year."""
     obs = observation_ingest(spark, root).where(F.col("value").isNotNull())
     return obs.groupBy("indicator_code", "year").agg(
-        F.approx_count_distinct("request_code", 0.02).alias("reporters"))
+        F.count_distinct("request_code").alias("reporters"))
 
 
 def rate_horizon(spark, root):

@@ -8,17 +8,11 @@ from pyspark.sql import functions as F
 from almanac.functions.parse import finite_or_null
 
 
-def annual_mean(quotes: DataFrame, scale: int = 18) -> DataFrame:
+def annual_mean(quotes: DataFrame) -> DataFrame:
     """Mean rate per calendar year of the quote dates, repeated dates counted
-    each time.
-
-    The sum runs in DECIMAL(38, `scale`) over the quote text, so the mean is
-    the exact mean rounded once to a double and does not depend on the order
-    in which partitions are combined.
-    """
-    exact = F.col("rate_text").try_cast(f"decimal(38,{scale})")
+    each time."""
     return (quotes.groupBy(F.year("date").alias("year"))
-            .agg((F.sum(exact).cast("double") / F.count(exact)).alias("rate_usd_to_eur_avg"),
+            .agg(F.avg("rate").alias("rate_usd_to_eur_avg"),
                  F.count("rate").alias("n_quotes"),
                  F.min("date").alias("first_date"),
                  F.max("date").alias("last_date")))

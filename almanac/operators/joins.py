@@ -30,18 +30,19 @@ def nearest_join(left: DataFrame, right: DataFrame, on: str = "year",
                  matched: str = "rate_year") -> DataFrame:
     """Left as-of join to the nearest right period, in either direction.
 
-    Every left row appears exactly once. The right side (one row per period)
-    is turned into disjoint ranges and broadcast; each left row finds its range
-    with a range condition, so the join never shuffles the left side and never
-    pairs left rows with each other. With an empty right side the values are
-    null.
+    Every left row appears exactly once. The right side has one row per
+    period; it is expanded to one row for every period between its first and
+    last, and a left period outside these is moved to the nearer end, so this is
+    an equi-join. With an empty right side, or a null period, the values are null.
     """
-    ranges = nearest_intervals(right.select(on, *values), on).select(
-        F.col(on).alias(matched), "_lo", "_hi", *values)
-    cond = ((ranges["_lo"].isNull() | (left[on] >= ranges["_lo"]))
-            & (ranges["_hi"].isNull() | (left[on] <= ranges["_hi"])))
-    joined = left.join(F.broadcast(ranges), cond, "left")
-    return joined.drop("_lo", "_hi")
+    ranges = nearest_intervals(right.select(on, *values), on)
+    low, high = F.coalesce("_lo", on).cast("int"), F.coalesce("_hi", on).cast("int")
+    periods = ranges.where(low <= high).select(
+        F.explode(F.sequence(low, high)).alias("_period"), F.col(on).alias(matched), *values)
+    ends = right.agg(F.min(on).alias("_first"), F.max(on).alias("_last"))
+    moved = F.when(F.col(on).isNotNull(), F.greatest("_first", F.least(on, "_last")))
+    placed = left.crossJoin(F.broadcast(ends)).withColumn("_period", moved.cast("int"))
+    return placed.join(F.broadcast(periods), "_period", "left").drop("_period", "_first", "_last")
 
 
 def align_outer(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

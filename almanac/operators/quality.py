@@ -58,9 +58,10 @@ def year_coverage(df: DataFrame, period: str = "year") -> DataFrame:
 
 
 def delay_seconds(later: str, earlier: str):
-    """later - earlier in seconds, with microseconds."""
-    micros = F.unix_micros(F.col(later).cast("timestamp")) - F.unix_micros(F.col(earlier).cast("timestamp"))
-    return micros / F.lit(1_000_000.0)
+    """later - earlier in seconds, with microseconds, in any session time zone."""
+    delay = F.col(later).cast("timestamp_ntz") - F.col(earlier).cast("timestamp_ntz")
+    parts = (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1))
+    return sum(F.extract(F.lit(unit), delay).cast("double") * seconds for unit, seconds in parts)
 
 
 def late_arrivals(pages: DataFrame, threshold_s: float = 3600.0) -> DataFrame:

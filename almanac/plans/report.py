@@ -81,7 +81,7 @@ def run_summary(report: DataFrame, dropped: DataFrame, rates: DataFrame) -> Data
     and whether the run produced nothing."""
     parts = [
         report.agg(F.count(F.lit(1)).alias("n_rows"),
-                   F.count_distinct(*REPORT_ENTITY).alias("n_entities")),
+                   F.count_distinct(F.struct(*REPORT_ENTITY)).alias("n_entities")),
         dropped.agg(F.count(F.lit(1)).alias("n_dropped")),
         rates.agg(F.count(F.lit(1)).alias("n_rate_years")),
     ]

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from almanac.functions.parse import strict_double, strict_year
 from almanac.schemas import PAGE_BODY
-from almanac.tables import spread
 
 _INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -36,7 +35,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     is absent or not an integer; it is null for rows that are not good.
     """
     arr = F.from_json(F.col("body"), PAGE_BODY)
-    parsed = spread(pages).withColumn("_arr", arr)
+    parsed = pages.withColumn("_arr", arr)
     meta, second = F.get(F.col("_arr"), 0), F.get(F.col("_arr"), 1)
     parsed = parsed.withColumns({"_meta": meta, "_second": second})
     records = _v("try_variant_get(_second, '$', 'array<variant>')")
@@ -76,11 +75,14 @@ def page_items(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     With keep_empty, a good page with no records still gives one row with null
     position, so that page-level logic downstream sees every good page.
     """
-    parsed = parse_pages(pages).where("good")
-    explode = F.posexplode_outer if keep_empty else F.posexplode
+    parsed = parse_pages(pages)
     cols = [c for c in ("page_id", "fetch_id", "request_code", "indicator_code", "page",
                         "pages_announced", "fetched_at") if c in parsed.columns]
-    return parsed.select(*cols, explode("records").alias("position", "item"))
+    # The rows are chosen by their position as well: a filter on `good` alone
+    # would move below the generator and parse each body once more.
+    rows = parsed.select(*cols, "good", F.posexplode_outer("records").alias("position", "item"))
+    chosen = F.col("position").isNotNull()
+    return rows.where(chosen | F.col("good") if keep_empty else chosen).drop("good")
 
 
 def _json_text(path: str) -> Column:

@@ -28,19 +28,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def spread(df: DataFrame, factor: int = 2) -> DataFrame:
-    """Round-robin `df` over the cluster when it arrives in fewer splits than
-    there are cores, so a CPU-heavy step (JSON parsing) is not confined to the
-    few tasks of a small or unsplittable file. Large inputs already come in
-    many splits and pass through unchanged, with no extra shuffle."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores * factor)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session; a local temporary
     folder is set only when the session names none (local runs and tests)."""
