@@ -1,35 +1,33 @@
 """Stored keyed tables: merge new rows into a Parquet table by key without
 rewriting it whole.
 
-The table is partitioned by a hash bucket of its key. A merge reads only the
-buckets its new rows touch, combines old and new rows per key, stages the
-result in a fresh folder (cutting lineage, so a lost executor never replays
-the merge from the sources) and then replaces just those buckets with a
-dynamic partition overwrite. Merges are deterministic per key, so replaying
-the same input leaves the table unchanged.
+The table is cut into hash buckets of its key. A merge reads only the buckets
+its new rows touch and writes their merged rows to a new folder. A small version
+file then names the folder of every bucket, and appears in one rename. A run
+that stops before leaves the table as it was, and running it again gives the
+same rows. Folders of older versions stay for readers that still use them.
 """
 
 from __future__ import annotations
 
-import os
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from almanac.operators.clean import latest_per_key
 
 BUCKET = "_bucket"
-LIVE = "_live"
+#: Names the folder of a bucket; the bucket number is also a column of its rows.
+FOLDER = "_folder"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 class KeyedStore:
@@ -52,59 +50,71 @@ class KeyedStore:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_by]), F.lit(self.buckets)).cast("int")
 
+    def _file(self, name: str = ""):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path.rstrip('/')}/{name}")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _current(self) -> tuple[int, dict[str, str], str | None]:
+        """Number of the newest version, the folder of each bucket in it, and
+        its schema; 0 for a table that isn't there."""
+        path, files = self._file()
+        names = [x.getPath().getName() for x in files.listStatus(path)] if files.exists(path) else []
+        newest = max((x for x in names if x.startswith("version-")), default=None)
+        if newest is None:
+            return 0, {}, None
+        path, files = self._file(newest)
+        stream = files.open(path)
+        try:
+            found = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        return int(newest.removeprefix("version-")), found["buckets"], found["schema"]
+
+    def _commit(self, number: int, buckets: dict[str, str], schema: str) -> None:
+        path, files = self._file(f"_new-{uuid.uuid4().hex}")
+        stream = files.create(path)
+        stream.write(json.dumps({"buckets": buckets, "schema": schema}).encode())
+        stream.close()
+        if not files.rename(path, self._file(f"version-{number:012d}")[0]):
+            raise RuntimeError(f"another run has written version {number} of {self.path}")
+
     def exists(self) -> bool:
-        # Buckets only appear in the table folder when a staged write commits,
-        # and a dynamic partition overwrite leaves no _SUCCESS marker there.
-        return _exists(self.spark, self.path)
+        return self._current()[0] > 0
+
+    def _rows(self, buckets: set[str] | None = None) -> DataFrame:
+        _, folders, schema = self._current()
+        used = sorted(f"{self.path.rstrip('/')}/{folder}/{FOLDER}={b}" for b, folder in folders.items() if buckets is None or b in buckets)
+        kind = StructType.fromJson(json.loads(schema))
+        return self.spark.read.schema(kind).parquet(*used) if used else self.spark.createDataFrame([], kind)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).where(LIVE).drop(BUCKET, LIVE)
-
-    def _staging(self) -> str:
-        return os.path.join(os.path.dirname(self.path.rstrip("/")),
-                            f"_staging-{os.path.basename(self.path.rstrip('/'))}-{uuid.uuid4().hex}")
-
-    def _write(self, merged: DataFrame, buckets: DataFrame | None = None) -> None:
-        """Stage `merged` and replace its buckets. Every rewritten bucket also
-        gets one marker row, so a bucket whose rows were all removed is still
-        replaced instead of keeping stale rows.
-
-        The rows are computed once, by the staging write; the buckets to
-        replace (those of `buckets` and of the staged rows) and their markers
-        are read back from the staged copy."""
-        live = merged.withColumn(LIVE, F.lit(True))
-        schema = live.schema
-        staging = self._staging()
-        live.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
-        staged_buckets = self.spark.read.schema(schema).parquet(staging).select(BUCKET)
-        if buckets is not None:
-            staged_buckets = staged_buckets.unionByName(buckets.select(BUCKET))
-        replaced = staged_buckets.distinct()
-        if replaced.isEmpty():
-            return
-        markers = replaced.select(*[
-            F.col(BUCKET) if f.name == BUCKET else
-            F.lit(False).alias(LIVE) if f.name == LIVE else
-            F.lit(None).cast(f.dataType).alias(f.name)
-            for f in schema])
-        markers.write.mode("append").partitionBy(BUCKET).parquet(staging)
-        staged = self.spark.read.schema(schema).parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
-
-    def _touched(self, new: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        new = new.withColumn(BUCKET, self._bucket())
-        if not self.exists():
-            return new, None
-        touched = new.select(BUCKET).distinct()
-        old = self.spark.read.parquet(self.path).join(F.broadcast(touched), BUCKET, "left_semi")
-        return new, old.where(LIVE).select(*new.columns)
+        return self._rows().drop(BUCKET)
+
+    def _write(self, rows: DataFrame, replaced: set[str] | None = None) -> None:
+        """Write `rows` to a new folder and make their buckets the current ones.
+        The buckets of `replaced` that have no rows are emptied; without it, all
+        others are."""
+        number, folders, _ = self._current()
+        folder = f"rows-{uuid.uuid4().hex}"
+        rows.withColumn(FOLDER, F.col(BUCKET)).write.partitionBy(FOLDER).parquet(f"{self.path.rstrip('/')}/{folder}")
+        path, files = self._file(folder)
+        written = {x.getPath().getName().removeprefix(f"{FOLDER}=") for x in files.listStatus(path) if x.isDirectory()}
+        written = {x for x in written if x.isdigit()}
+        kept = {} if replaced is None else {b: f for b, f in folders.items() if b not in replaced}
+        self._commit(number + 1, {**kept, **dict.fromkeys(written, folder)}, rows.schema.json())
+
+    @staticmethod
+    def _names(rows: DataFrame) -> set[str]:
+        return {str(r[0]) for r in rows.select(BUCKET).distinct().collect()}
 
     def upsert(self, new: DataFrame) -> None:
         """Merge rows by key: the greatest `order` per key wins."""
-        new, old = self._touched(new)
-        both = new if old is None else old.unionByName(new)
-        self._write(latest_per_key(both, [*self.keys, BUCKET], self.order))
+        new = new.withColumn(BUCKET, self._bucket())
+        touched: set[str] = set()
+        if self.exists():
+            touched = self._names(new)
+            new = self._rows(touched).select(*new.columns).unionByName(new)
+        self._write(latest_per_key(new, [*self.keys, BUCKET], self.order), touched)
 
     def replace_groups(self, new: DataFrame, group: Sequence[str], groups: DataFrame) -> None:
         """Replace all rows of the groups listed in `groups` with the rows of
@@ -113,22 +123,12 @@ class KeyedStore:
         group = list(group)
         new = new.withColumn(BUCKET, self._bucket())
         touched = groups.select(*group).distinct().withColumn(BUCKET, self._bucket())
-        buckets = touched.select(BUCKET).unionByName(new.select(BUCKET)).distinct()
+        buckets = self._names(touched.select(BUCKET).unionByName(new.select(BUCKET)))
         if self.exists():
-            old = self.spark.read.parquet(self.path).join(F.broadcast(buckets), BUCKET, "left_semi")
-            kept = old.where(LIVE).select(*new.columns).join(touched.select(*group), group, "left_anti")
-            rows = kept.unionByName(new)
-        else:
-            rows = new
-        self._write(rows, buckets)
+            kept = self._rows(buckets).select(*new.columns).join(touched.select(*group), group, "left_anti")
+            new = kept.unionByName(new)
+        self._write(new, buckets)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        staging = self._staging()
-        live = rows.withColumn(BUCKET, self._bucket()).withColumn(LIVE, F.lit(True))
-        live.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        self.spark.read.parquet(staging).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+        self._write(rows.withColumn(BUCKET, self._bucket()))
