@@ -1,16 +1,21 @@
 """Vectors of the same label that are nearly parallel.
 
-Equal vectors are one node. Nodes go to the shards of their nearest pivots, so
-that shards overlap, and each shard builds a flat neighbour graph with robust
-pruning: a neighbour is dropped if another one leads to it. The adjacency lists
-of all shards are united. Every node is then searched for in its shards: a
-greedy walk from the medoid, which widens to everything in range. Links are
-verified in double precision, and the recall is audited against brute force.
+Equal vectors are one node. Nodes go to the shard of their nearest pivot, and
+each shard builds a flat neighbour graph with robust pruning: a neighbour is
+dropped if another one leads to it. Every node is then searched for in its
+shard: a greedy walk from the medoid, which widens to everything in range. Some
+nodes of each shard are also compared with all others; if the graph missed
+links of theirs, or if most nodes are linked, the whole shard is compared.
+
+Links between shards are found by comparing blocks of shards in pairs. A node
+goes to every block that could hold a partner, by its distance to the planes
+between its pivot and the others. So each pair in range meets exactly once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -22,6 +27,11 @@ from almanac.tables import materialize, ship_package
 
 #: Nodes for each pivot; a label with fewer is one shard.
 SHARD = 1500
+#: Numbers in the vectors of a block, about.
+BLOCK = 1 << 20
+#: Nodes of a shard whose links are counted to audit its graph, and the share of
+#: the links that the graph must find.
+AUDITED, RECALL = 64, 0.95
 #: Most pivots; they are broadcast.
 PIVOTS = 4096
 #: Neighbours looked at, and kept, for each node.
@@ -113,39 +123,99 @@ def _roots(pairs: np.ndarray, n: int) -> np.ndarray:
         root = low
 
 
-def _neighbour_lists(rows: pd.DataFrame) -> pd.DataFrame:
-    graph, nodes = robust_neighbours(_matrix(rows["vector"])), rows["node"].to_numpy()
-    return pd.DataFrame({"node": nodes, "near": [nodes[x[x >= 0]] for x in graph]})
+def compare(unit: np.ndarray, copies: np.ndarray, shard: np.ndarray, left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Copies linked to each row, and the smallest row that it reaches, from all
+    pairs of a `left` and a `right` row of different shards. The two are the same
+    rows, or have none in common."""
+    n, same = len(unit), np.array_equal(left, right)
+    links, root = np.zeros(n), np.arange(n)
+    if not len(left) or not len(right):
+        return links, root
+    for part in np.array_split(left, len(left) // 256 + 1):
+        hits = (unit[part] @ unit[right].T >= least) & (shard[part][:, None] != shard[right])
+        links[part] += hits @ copies[right]
+        if not same:
+            links[right] += copies[part] @ hits
+        # Rows that are already connected count as one, so that dense groups have few pairs.
+        order = right[np.argsort(root[right], kind="stable")]
+        begins = np.flatnonzero(np.diff(root[order], prepend=-1))
+        place = np.zeros(n, np.int64)
+        place[right] = np.arange(len(right))
+        i, j = np.nonzero(np.logical_or.reduceat(hits[:, place[order]], begins, axis=1))
+        pairs = np.concatenate([np.stack([np.arange(n), root], axis=1), np.stack([part[i], order[begins[j]]], axis=1)])
+        root = _roots(np.concatenate([pairs, pairs[:, ::-1]]), n)
+    return links, root
 
 
 def _search(least: float):
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node", ignore_index=True)
-        nodes, n = rows["node"].to_numpy(), len(rows)
-        owner = np.repeat(np.arange(n), rows["near"].map(len))
-        other = np.concatenate([*rows["near"], np.zeros(0, np.int64)]).astype(np.int64)
-        place = np.minimum(np.searchsorted(nodes, other), n - 1)
-        inside = nodes[place] == other
-        owner, place = np.concatenate([owner[inside], place[inside]]), np.concatenate([place[inside], owner[inside]])
-        edges = np.unique(owner * n + place)
-        owner, place = edges // n, edges % n
-        pairs = range_search(_matrix(rows["vector"]), np.searchsorted(owner, np.arange(n + 1)), place, least)
+        nodes, copies, n = rows["node"].to_numpy(), rows["copies"].to_numpy(float), len(rows)
         exact = _matrix(rows["vector"], np.float64)
-        cosine = np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", exact[x[:, 0]], exact[x[:, 1]]) for x in np.array_split(pairs, len(pairs) // (1 << 18) + 1))])
-        pairs = pairs[cosine >= least]
-        # Two nodes can meet in several shards; the first of these counts the link.
-        shards = np.stack(rows["shards"])
-        common = np.full(len(pairs), np.iinfo(np.int64).max)
-        for i in range(shards.shape[1]):
-            own = shards[pairs[:, 0], i]
-            common = np.where((shards[pairs[:, 1]] == own[:, None]).any(axis=1), np.minimum(common, own), common)
-        counted = pairs[common == rows["shard"].iloc[0]]
-        links = np.bincount(counted[:, 0], rows["copies"].to_numpy(float)[counted[:, 1]], n)
-        return pd.DataFrame({"a": nodes, "b": nodes[_roots(pairs, n)], "links": links.astype(np.int64)})
+        asked = np.unique(np.linspace(0, n - 1, AUDITED).astype(int))
+        true = (exact[asked] @ exact.T >= least).sum() - len(asked)
+        whole = true > len(asked) * n / 8
+        if not whole:
+            unit = exact.astype(np.float32)
+            graph = robust_neighbours(unit)
+            owner, place = np.repeat(np.arange(n), graph.shape[1])[graph.ravel() >= 0], graph[graph >= 0]
+            edges = np.unique(np.concatenate([owner * n + place, place * n + owner]))
+            pairs = range_search(unit, np.searchsorted(edges // n, np.arange(n + 1)), edges % n, least)
+            cosine = np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", exact[x[:, 0]], exact[x[:, 1]]) for x in np.array_split(pairs, len(pairs) // (1 << 18) + 1))])
+            pairs = pairs[cosine >= least]
+            links, root = np.bincount(pairs[:, 0], copies[pairs[:, 1]], n), _roots(pairs, n)
+            whole = np.isin(pairs[:, 0], asked).sum() < RECALL * true
+        if whole:
+            every = np.arange(n)
+            links, root = compare(exact, copies, every, every, every, least)
+        return pd.DataFrame({"a": nodes, "b": nodes[root], "links": links.astype(np.int64)})
     return search
 
 
-def similar_vector_groups(vectors: DataFrame, least: float = 0.98, overlap: int = 3, key: str = "vec_id",
+def _between(least: float):
+    def between(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("node", ignore_index=True)
+        nodes, block = rows["node"].to_numpy(), rows["block"].to_numpy()
+        left, right = (np.flatnonzero(block == rows[x].iloc[0]) for x in ("low", "high"))
+        links, root = compare(_matrix(rows["vector"], np.float64), rows["copies"].to_numpy(float), rows["shard"].to_numpy(), left, right, least)
+        return pd.DataFrame({"a": nodes, "b": nodes[root], "links": links.astype(np.int64)})[links > 0]
+    return between
+
+
+@dataclass
+class Cells:
+    """How the nodes of one large label are dealt: each pivot has one shard or
+    more, and consecutive shards are a block."""
+
+    centers: np.ndarray
+    first: np.ndarray
+    shards: np.ndarray
+    block: np.ndarray
+
+    @classmethod
+    def plan(cls, centers: np.ndarray, sizes: np.ndarray, length: int) -> Cells:
+        shards = sizes // (2 * SHARD) + 1
+        order = np.argsort(centers @ centers[0], kind="stable")  # pivots near each other share blocks
+        first = np.zeros(len(shards), np.int64)
+        first[order] = np.cumsum(shards[order]) - shards[order]
+        nodes = np.repeat((sizes / shards)[order], shards[order])
+        return cls(centers, first, shards, ((np.cumsum(nodes) - nodes) * length // BLOCK).astype(np.int64))
+
+    def deal(self, unit: np.ndarray, nodes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Shard of each node, and whether each block could hold a partner. A
+        partner is at most `chord` away, so it is beyond the plane between two
+        pivots only if the node is no further than that from the plane."""
+        near = unit @ self.centers.T
+        home = near.argmax(axis=1)
+        chord = np.sqrt(max(2 - 2 * least, 0))
+        apart = np.sqrt(np.maximum(2 - 2 * self.centers @ self.centers.T, 0))
+        reached = near[np.arange(len(near)), home][:, None] - near <= chord * apart[home] + 1e-5
+        holds = np.zeros((len(self.centers), self.block[-1] + 1), np.float32)
+        holds[np.repeat(np.arange(len(self.first)), self.shards), self.block[np.concatenate([a + np.arange(k) for a, k in zip(self.first, self.shards)])]] = 1
+        return self.first[home] + nodes % self.shards[home], reached.astype(np.float32) @ holds > 0
+
+
+def similar_vector_groups(vectors: DataFrame, least: float = 0.98, key: str = "vec_id",
                           vector: str = "embedding", label: str = "label") -> DataFrame:
     """Links between `vectors` of equal labels with a cosine of `least` or more.
 
@@ -174,23 +244,39 @@ def similar_vector_groups(vectors: DataFrame, least: float = 0.98, overlap: int
     sizes = nodes.groupBy("kind").count().where(F.col("count") > SHARD)
     every = max(SHARD, (sizes.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]) // PIVOTS)
     pivots = nodes.join(sizes, "kind").where(F.pmod(F.xxhash64(F.lit("pivot"), "node"), F.lit(every)) == 0).select("kind", "node", "vector").toPandas()
-    pivots = spark.sparkContext.broadcast({k: (x["node"].to_numpy(), _matrix(x["vector"])) for k, x in pivots.sort_values("node").groupby("kind")})
+    centers = spark.sparkContext.broadcast({k: _matrix(x["vector"]) for k, x in pivots.sort_values("node").groupby("kind")})
 
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def home(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for kind, own in batch.groupby("kind"):
+                unit = _matrix(own["vector"])
+                near = (unit @ centers.value[kind].T).argmax(axis=1) if kind in centers.value else 0
+                yield pd.DataFrame({"kind": own["kind"], "pivot": near, "length": unit.shape[1]})
+
+    counts = nodes.join(F.broadcast(sizes.select("kind")), "kind").select("kind", "vector").mapInPandas(home, "kind long, pivot long, length long")
+    plans = {}
+    for kind, own in counts.groupBy("kind", "pivot", "length").count().toPandas().groupby("kind"):
+        length = int(own["length"].iloc[0])
+        middle = centers.value.get(kind, np.eye(1, length, dtype=np.float32))
+        plans[kind] = Cells.plan(middle, np.bincount(own["pivot"], own["count"], len(middle)).astype(np.int64), length)
+    plans = spark.sparkContext.broadcast(plans)
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for kind, own in batch.groupby("kind"):
-                names, centers = pivots.value.get(kind, (np.array([kind]), None))
-                if centers is None:
-                    near = np.zeros((len(own), 1), int)
-                else:
-                    near = np.argsort(-(_matrix(own["vector"]) @ centers.T), axis=1, kind="stable")[:, :overlap]
-                yield own.assign(shards=list(names[near]))
-
-    placed = materialize(nodes.mapInPandas(assign, "node long, copies long, first long, kind long, vector binary, shards array<long>"), "placed")
-    members = placed.withColumn("shard", F.explode("shards"))
-    graph = (members.select("kind", "shard", "node", "vector").groupBy("kind", "shard").applyInPandas(_neighbour_lists, "node long, near array<long>")
-             .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
-    found = materialize(members.join(graph, "node").groupBy("kind", "shard").applyInPandas(_search(least), "a long, b long, links long"), "found")
+                if kind not in plans.value:
+                    yield own.assign(shard=0, block=0, blocks=[[]] * len(own))
+                    continue
+                cells = plans.value[kind]
+                shard, reached = cells.deal(_matrix(own["vector"]), own["node"].to_numpy(), least)
+                yield own.assign(shard=shard, block=cells.block[shard], blocks=[np.flatnonzero(x) for x in reached])
+
+    placed = materialize(nodes.select("kind", "node", "copies", "vector").mapInPandas(
+        deal, "kind long, node long, copies long, vector binary, shard long, block long, blocks array<long>"), "placed")
+    inside = placed.select("kind", "shard", "node", "copies", "vector").groupBy("kind", "shard").applyInPandas(_search(least), "a long, b long, links long")
+    met = placed.withColumn("other", F.explode("blocks")).drop("blocks").withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    across = met.groupBy("kind", "low", "high").applyInPandas(_between(least), "a long, b long, links long")
+    found = materialize(inside.union(across), "found")
     groups = components(found.select("a", "b")).toDF("node", "component")
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     labelled = (nodes.select("node", "copies", "first").join(counts, "node").join(groups, "node", "left")

@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 
 from almanac.llm.fingerprints import likeness, next_keys, sample_texts
 from almanac.llm.links import components
@@ -136,3 +137,14 @@ def test_similar_vectors_against_brute_force(spark):
     assert all(found[i] == 0 for i in range(302, 308)) and len(found) == len(rows)
     assert sum(found.values()) >= 0.9 * true.sum() and all(found[i] <= true[i] for i in range(302))
     assert audit_recall(vectors, groups) >= 0.9
+
+
+def test_dense_groups_of_vectors_keep_their_links(spark):
+    chance = np.random.default_rng(3)
+    unit = np.concatenate([chance.normal(size=(1, 16)) + chance.normal(size=(12_000, 16)) * 0.07, chance.normal(size=(3000, 16))])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    rows = pd.DataFrame({"vec_id": range(len(unit)), "embedding": unit.tolist(), "label": 1})
+    found = similar_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).toPandas().set_index("vec_id").sort_index()
+    true = np.concatenate([(x @ unit.T >= 0.98).sum(axis=1) - 1 for x in np.array_split(unit, 30)])
+    assert true[:12_000].mean() > 5000
+    assert abs(found["n_links"] - true).sum() <= 1e-6 * true.sum()
