@@ -5,8 +5,9 @@ into lines: blocks of text with the number of tags inside them. Prose has much
 text for each tag; menus and lists of links have little. The text-to-tag ratio
 of the lines is smoothed with a Gaussian kernel, so that a short paragraph
 keeps the weight of its neighbours, and the lines above a threshold are the
-content. Parts whose markup says that they are something else (navigation,
-adverts, forms, reader comments ...) are left out whatever their ratio.
+content. What the markup says about a part (an article, an advert, reader
+comments ...) only adds to the weight of its lines or takes from it. Elements
+that never hold prose, such as scripts, menus and forms, are left out.
 """
 
 from __future__ import annotations
@@ -31,14 +32,21 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Elements that never hold the main text.
 OTHER = frozenset("head title script style noscript template nav footer aside form button select textarea iframe object "
                   "svg canvas audio video menu dialog".split())
-#: Words in class, id and role attributes of parts that aren't the main text.
+#: Words in class, id and role attributes of parts that mostly aren't the main text.
 HINTS = frozenset("ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
                   "complementary consent contentinfo cookie cookies copyright disqus disclaimer dialog discussion footer gdpr "
                   "masthead menu menubar modal nav navbar navigation newsletter notice notification outbrain pagination pager "
                   "popup promo promoted promotion recommended related reply replies respond search share sharing sidebar "
                   "signup social sponsor sponsored subscribe taboola tags toolbar widget".split())
-#: Elements that hold a main text by their meaning.
-MAIN = frozenset(("article", "main"))
+#: Words before a hint that tell what surrounds or lacks such a part.
+ABOUT = frozenset("has have with without no".split())
+#: Elements that hold a main text by their meaning, and the weight of their lines.
+MAIN, MAIN_WEIGHT = frozenset(("article", "main")), 2.0
+#: Elements whose lines form a region.
+REGION = MAIN | frozenset("body div section td".split())
+#: Weight of text for each hinted element around it: to find how many such
+#: elements surround the main text, and for lines with more of them than that.
+HINT_WEIGHT, BEYOND_WEIGHT = 0.1, 0.01
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -49,7 +57,9 @@ class Line:
     text: list[str] = field(default_factory=list)
     tags: int = 0
     linked: int = 0
-    main: int = 0
+    main: bool = False
+    hints: int = 0
+    region: int = 0
     heading: bool = False
 
 
@@ -59,15 +69,16 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines = [Line()]
-        self.open: list[tuple[str, bool, int]] = []  # tag, left out, number of the main element around it
-        self.mains = 0
+        self.open: list[tuple[str, bool, bool, int, int]] = []  # tag, left out, in a main element, hinted elements, region
+        self.regions = 0
         self.links = 0
 
     def _next(self, heading: bool = False) -> None:
         if self.lines[-1].text:
             self.lines.append(Line())
-        self.lines[-1].main = self.open[-1][2] if self.open else 0
-        self.lines[-1].heading = heading
+        line = self.lines[-1]
+        line.main, line.hints, line.region = self.open[-1][2:] if self.open else (False, 0, 0)
+        line.heading = heading
 
     def _close(self, at: int) -> None:
         self.links -= sum(x[0] == "a" for x in self.open[at:])
@@ -88,13 +99,14 @@ class _Lines(HTMLParser):
                     break
                 if name not in INLINE:
                     break
-        out, main = self.open[-1][1:] if self.open else (False, 0)
-        if tag in MAIN and not main:
-            self.mains += 1
-            main = self.mains
-        if not out:
-            out = tag in OTHER or tag == "header" and not main or tag not in ("html", "body") and _is_other(attrs)
-        self.open.append((tag, out, main))
+        out, main, hints, region = self.open[-1][1:] if self.open else (False, False, 0, 0)
+        main = main or tag in MAIN
+        out = out or tag in OTHER or tag == "header" and not main or _is_hidden(attrs)
+        hints += tag not in INLINE and tag not in ("html", "body") and _is_hinted(attrs)
+        if tag in REGION:
+            self.regions += 1
+            region = self.regions
+        self.open.append((tag, out, main, hints, region))
         self.links += tag == "a"
         if tag in INLINE:
             self.lines[-1].tags += 1
@@ -124,14 +136,18 @@ class _Lines(HTMLParser):
         return self.parse_bogus_comment(i, 0)
 
 
-def _is_other(attrs: list[tuple[str, str | None]]) -> bool:
+def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    return any(name == "hidden" or name == "aria-hidden" and value == "true"
+               or name == "style" and value and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value) for name, value in attrs)
+
+
+def _is_hinted(attrs: list[tuple[str, str | None]]) -> bool:
     for name, value in attrs:
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name in ("class", "id", "role") and value and not HINTS.isdisjoint(x.lower() for x in _WORD.findall(value)):
-            return True
-        if name == "style" and value and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-            return True
+        if name in ("class", "id", "role") and value:
+            for part in value.split():
+                words = [x.lower() for x in _WORD.findall(part)]
+                if not HINTS.isdisjoint(words) and ABOUT.isdisjoint(words):
+                    return True
     return False
 
 
@@ -145,9 +161,10 @@ def main_text(html: str | None, sigma: float = 1.5, threshold: float = 0.5) -> s
     """Main text of a page: white space inside a block becomes one space, and
     blocks are joined by one. Empty for null and for pages without any text.
 
-    Content lines have a smoothed ratio of `threshold` times the mean or more,
-    where the mean weighs lines by their text. An article that holds content
-    counts whole; elsewhere, headings and short gaps between content do too.
+    Content lines have a smoothed and weighted ratio of `threshold` times the
+    mean or more, where the mean weighs lines by their text. A region whose
+    text is content for the most part counts with its other lines, except for
+    links. Headings and short gaps between content count too.
     """
     parser = _Lines()
     parser.feed(html or "")
@@ -157,19 +174,26 @@ def main_text(html: str | None, sigma: float = 1.5, threshold: float = 0.5) -> s
         return ""
     sizes = np.array([len(text) for _, text in lines], float)
     own = np.maximum(sizes - [x.linked for x, _ in lines], 0)
-    ratio = _smooth(own / (1 + np.array([x.tags for x, _ in lines])), sigma)
-    content = ratio >= threshold * np.average(ratio, weights=sizes)
-    mains = np.array([x.main for x, _ in lines])
-    if mains.any():
-        held = np.unique(mains[content & (mains > 0)])
-        keep = np.isin(mains, held if len(held) else mains[mains > 0])
-    else:
-        at = np.flatnonzero(content)
-        keep = content.copy()
-        for a, b in zip(at, at[1:]):
-            keep[a:b] |= b - a <= 3
-        for i in range(len(lines) - 2, -1, -1):
-            keep[i] |= lines[i][0].heading and keep[i + 1]
+    main = np.array([x.main for x, _ in lines])
+    hints = np.array([x.hints for x, _ in lines])
+    weight = np.where(main, MAIN_WEIGHT, 1.0)
+    # The main text itself can be in a hinted element; only further ones count against a line.
+    beyond = np.maximum(hints - np.bincount(hints, own * weight * HINT_WEIGHT ** hints).argmax(), 0)
+    weight *= BEYOND_WEIGHT ** beyond
+    ratio = _smooth(own / (1 + np.array([x.tags for x, _ in lines])), sigma) * weight
+    content = ratio >= threshold * np.average(ratio, weights=sizes * weight)
+    prose = own > 0.5 * sizes
+    if (content & prose).any():  # links next to prose only fill gaps
+        content &= prose
+    regions = np.array([x.region for x, _ in lines])
+    chosen = np.bincount(regions, sizes * content) > 0.5 * np.bincount(regions, sizes)
+    keep = content | chosen[regions] & prose
+    at = np.flatnonzero(keep)
+    for a, b in zip(at, at[1:]):
+        if b - a <= 3:
+            keep[a:b] |= beyond[a:b] <= max(beyond[a], beyond[b])
+    for i in range(len(lines) - 2, -1, -1):
+        keep[i] |= lines[i][0].heading and keep[i + 1] and beyond[i] <= beyond[i + 1]
     return " ".join(text for (_, text), kept in zip(lines, keep) if kept)
 
 

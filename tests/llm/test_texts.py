@@ -68,6 +68,18 @@ def test_main_text_of_pages(spark):
     assert [r.n_chars for r in rows] == [44, 0]
 
 
+def test_main_text_is_chosen_by_its_ratio():
+    story = [f"Paragraph {i} of the story, which goes on for long enough to count as prose and says something." for i in range(5)]
+    text = "".join(f"<p>{x}</p>" for x in story)
+    cards = "".join(f"<article><h3><a href=/{i}>Other story {i}</a></h3><a href=/{i}>Read more</a></article>" for i in range(6))
+    assert main_text(f"<body><div>{text}</div><div>{cards}</div></body>") == " ".join(story)
+    for name in ("has-sidebar", "sidebar-left"):
+        page = f"<body><div class='{name}'><div>{text}</div><div class=sidebar><p>Some words about us</p></div></div></body>"
+        assert main_text(page) == " ".join(story)
+    menu = "".join(f"<li><a href=/{i}>Topic {i}</a></li>" for i in range(9))
+    assert main_text(f"<article>{text}<ul>{menu}</ul></article>") == " ".join(story)
+
+
 def test_words_are_encoded_as_in_whole_texts(ranks):
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
