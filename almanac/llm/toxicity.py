@@ -132,12 +132,12 @@ def fit_toxicity(labelled: DataFrame, min_association: float = 4.0,
     return ToxicityModel(weights, float(theta[-1]))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_id",), spans: int = 3) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Score every whole text of `docs`.
 
     Adds to the `keep` columns: score (0 to 1; 0 for a null text or one
     without words), predicted (1 if score >= 0.5) and sentences, the texts of
-    up to `spans` sentences that are toxic by themselves, worst first.
+    all sentences that are toxic by themselves, worst first.
     """
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(model)
@@ -157,10 +157,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]
         found: list[list[tuple[int, int]]] = [[] for _ in range(len(part))]
         toxic = np.flatnonzero(logits >= 0)
         for i in toxic[np.argsort(-logits[toxic], kind="stable")]:
-            own = found[np.searchsorted(bounds, i, side="right") - 1]
-            if len(own) < spans:
-                last = firsts[i + 1] if i + 1 < len(firsts) else len(words.starts)
-                own.append((int(words.starts[firsts[i]]), int(words.ends[last - 1])))
+            last = firsts[i + 1] if i + 1 < len(firsts) else len(words.starts)
+            found[np.searchsorted(bounds, i, side="right") - 1].append((int(words.starts[firsts[i]]), int(words.ends[last - 1])))
         sizes = np.concatenate([[0], np.cumsum([len(t or b"") + 1 for t in part])])
         texts = [[t[a - at:b - at].decode("utf-8", "replace") for a, b in own] for own, t, at in zip(found, part, sizes)]
         return pd.DataFrame({"score": scores, "predicted": (scores >= 0.5).astype(np.int32), "sentences": texts})

@@ -54,6 +54,8 @@ def test_toxic_documents_and_their_sentences(spark):
     found = score_toxicity(docs.withColumnRenamed("score", "other"), model, keep=("doc_id", "other")).collect()
     assert [r.predicted for r in found] == [1, 0, 0, 0] and [r.other for r in found] == [5, None, 1, 1]
     assert found[0].sentences == ["you there zorgish grumpf"]
+    many = spark.createDataFrame([(1, " ".join(f"you {i} zorgish grumpf. {prose('en', i, 9)}." for i in range(20)))], "doc_id long, text string")
+    assert sorted(score_toxicity(many, model).first().sentences) == sorted(f"you {i} zorgish grumpf" for i in range(20))
 
 
 def test_main_text_of_pages(spark):
