@@ -7,13 +7,14 @@ its node, from the nodes where its last piece can begin.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 
 import numpy as np
 
 from almanac.llm.texts import Spans
 
-#: Bytes of the longest piece used.
+#: Bytes of the longest piece used in words.
 LONGEST = 16
 #: Bytes of a word treated at once; a longer word is a sequence of such parts.
 PART = 256
@@ -21,13 +22,14 @@ PART = 256
 
 class Pieces:
     """The pieces of a vocabulary that can be part of a word: at most `LONGEST`
-    bytes, with no white space but a first space. All single bytes are pieces,
-    so every word has a segmentation."""
+    bytes, with no white space but a first space; or with `every`, all of them.
+    All single bytes are pieces, so every word has a segmentation."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    def __init__(self, ranks: dict[bytes, int], every: bool = False) -> None:
         single = [bytes([b]) for b in range(256)]
-        usable = {x: r for x, r in ranks.items() if len(x) <= LONGEST and not any(b in b" \t\n\v\f\r" for b in x[1:])}
+        usable = {x: r for x, r in ranks.items() if every or len(x) <= LONGEST and not any(b in b" \t\n\v\f\r" for b in x[1:])}
         self.pieces = sorted({*usable, *single}, key=lambda x: (usable.get(x, len(ranks)), x))
+        self.lengths = sorted({len(x) for x in self.pieces})
         data = b"".join(self.pieces)
         ends = np.cumsum([len(x) for x in self.pieces])
         hashes = Spans(np.frombuffer(data, np.uint8)).hashes(np.concatenate([[0], ends[:-1]]), ends)
@@ -62,7 +64,8 @@ class Trie:
         spans = Spans(np.frombuffer(data, np.uint8))
         sizes = np.fromiter((len(words[i]) for i in order), np.int64, len(words))
         starts = np.cumsum(sizes) - sizes
-        path = np.zeros((LONGEST + 1, len(words)), np.int64)
+        kept = pieces.lengths[-1] + 1  # depths that a piece can begin at
+        path = np.zeros((kept, len(words)), np.int64)
         terminal = np.zeros(len(words), np.int64)
         self.levels: list[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]] = []
         self.size = 1
@@ -71,15 +74,15 @@ class Trie:
             active = active[sizes[active] >= depth]
             prefix = spans.hashes(starts[active], starts[active] + depth)
             new = np.append(True, prefix[1:] != prefix[:-1])
-            path[depth % (LONGEST + 1), active] = self.size + np.cumsum(new) - 1
+            path[depth % kept, active] = self.size + np.cumsum(new) - 1
             first = active[new]  # a word for each new node
             found = []
-            for length in range(1, min(depth, LONGEST) + 1):
+            for length in pieces.lengths[:bisect_right(pieces.lengths, depth)]:
                 at, piece = pieces.find(spans.hashes(starts[first] + depth - length, starts[first] + depth))
-                found.append((path[(depth - length) % (LONGEST + 1), first[at]], self.size + at, piece))
+                found.append((path[(depth - length) % kept, first[at]], self.size + at, piece))
             self.levels.append((self.size, len(first), *(np.concatenate(x) for x in zip(*found))))
             ending = active[sizes[active] == depth]
-            terminal[ending] = path[depth % (LONGEST + 1), ending]
+            terminal[ending] = path[depth % kept, ending]
             self.size += len(first)
         self.terminal = np.zeros(len(words), np.int64)
         self.terminal[order] = terminal

@@ -39,6 +39,22 @@ def read_vocabulary(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(a): int(b) for a, b in (x.split() for x in lines if x)}
 
 
+def cut_apart(texts: Sequence[bytes | None]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """Spans of `texts` (UTF-8) that the vocabulary treats for themselves: the
+    joined texts, the first and last byte of each span, and each text's spans."""
+    data = b" ".join([t or b"" for t in texts]) + b" "
+    buffer = np.frombuffer(data, np.uint8)
+    stops = np.cumsum([len(t or b"") + 1 for t in texts]) - 1  # of the spaces between texts
+    cut = np.zeros(len(buffer) + 1, bool)
+    cut[1:-2] = (buffer[1:-1] == 0x20) & _BEFORE[buffer[:-2]] & _AFTER[buffer[2:]]
+    cut[0] = cut[stops] = cut[stops + 1] = True
+    edges = np.flatnonzero(cut)
+    starts, ends = edges[:-1], edges[1:]
+    own = ~np.isin(starts, stops, assume_unique=True)
+    starts, ends = starts[own], ends[own]
+    return data, starts, ends, np.searchsorted(starts, np.concatenate([[0], stops + 1]))
+
+
 class WordCoder:
     """Encodes texts with a byte-level vocabulary; special tokens are text."""
 
@@ -74,17 +90,8 @@ class WordCoder:
         """Ids of each text (UTF-8); none for null."""
         if len(self._known) > MOST_WORDS:
             self._forget()
-        data = b" ".join([t or b"" for t in texts]) + b" "
-        buffer = np.frombuffer(data, np.uint8)
-        stops = np.cumsum([len(t or b"") + 1 for t in texts]) - 1  # of the spaces between texts
-        cut = np.zeros(len(buffer) + 1, bool)
-        cut[1:-2] = (buffer[1:-1] == 0x20) & _BEFORE[buffer[:-2]] & _AFTER[buffer[2:]]
-        cut[0] = cut[stops] = cut[stops + 1] = True
-        edges = np.flatnonzero(cut)
-        starts, ends = edges[:-1], edges[1:]
-        own = ~np.isin(starts, stops, assume_unique=True)
-        starts, ends = starts[own], ends[own]
-        distinct, first, which = np.unique(Spans(buffer).hashes(starts, ends), return_index=True, return_inverse=True)
+        data, starts, ends, spans = cut_apart(texts)
+        distinct, first, which = np.unique(Spans(np.frombuffer(data, np.uint8)).hashes(starts, ends), return_index=True, return_inverse=True)
         keys = distinct.tolist()
         new = [i for i, h in enumerate(keys) if h not in self._known]
         if new:
@@ -94,5 +101,5 @@ class WordCoder:
         sizes = self._starts[word + 1] - begins
         after = np.cumsum(sizes)
         ids = self._ids[np.arange(after[-1] if len(after) else 0) + np.repeat(begins - after + sizes, sizes)]
-        bounds = np.concatenate([[0], after])[np.searchsorted(starts, np.concatenate([[0], stops + 1]))]
+        bounds = np.concatenate([[0], after])[spans]
         return [ids[a:b] for a, b in zip(bounds, bounds[1:])]

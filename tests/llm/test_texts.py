@@ -117,10 +117,16 @@ def test_lattice_against_brute_force(ranks):
 def test_token_counts_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, "The the"), (2, None), (3, " \n"), (4, "x" * 5000), (1, "The the")], "doc_id long, text string")
     rows = count_tokens(docs, VOCABULARY).collect()
-    assert [(r.n_words, r.n_tokens) for r in rows[:3]] == [(2, 2), (0, 0), (0, 0)]
+    assert [(r.n_words, r.n_tokens) for r in rows[:3]] == [(2, 2), (0, 0), (0, 2)]
     assert rows[3].n_words == 1 and 0 < rows[3].n_tokens <= 5000 and rows[4] == rows[0]
 
 
+def test_tokens_cover_case_and_white_space(spark, ranks):
+    texts = ["one two", "one\n\ntwo", "one two\n", "The responsibilities", "if x:\n        return"]
+    rows = count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), VOCABULARY).collect()
+    assert [r.n_tokens for r in rows] == [len(x) for x in WordCoder(ranks).encode([t.encode() for t in texts])]
+
+
 def test_likelihood_counts_and_held_out_words(spark):
     rows = [(i, prose("en" if i % 2 else "de", i), "en" if i % 2 else "de") for i in range(60)] + [(100, None, None), (101, "neverseen the", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
