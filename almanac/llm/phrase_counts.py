@@ -25,8 +25,8 @@ from almanac.tables import materialize, ship_package
 
 #: Bytes of text whose distinct words are numbered together.
 BLOCK = 1 << 23
-#: Counters that a task holds before it hands them on, and about as many in a range.
-HELD = 1 << 21
+#: Counters that a task holds at most, about, and words of a range.
+HELD = 1 << 20
 #: Bits of the table that rules out sequences with a rare part.
 TABLE_BITS = 26
 
@@ -225,12 +225,12 @@ def count_sequences(blocks: DataFrame, size: int, least: int, ranges: int, table
         for batch in batches:
             for data in batch["ids"]:
                 ids = np.frombuffer(data, np.uint32)
-                for a in range(0, len(ids), HELD):  # a slice and the words that its last sequences reach into
-                    keys = sequences(ids[a:a + HELD + size - 1], size, held and held.value)
+                for a in range(0, len(ids), HELD // 2):  # a slice and the words that its last sequences reach into
+                    keys = sequences(ids[a:a + HELD // 2 + size - 1], size, held and held.value)
                     waiting.append(tally(keys, np.ones(len(keys[0]), np.int64)))
-                    if sum(len(x) for _, x in waiting) >= 2 * HELD:
+                    if sum(len(x) for _, x in waiting) >= HELD:
                         waiting.append(joined())
-                        if len(waiting[0][1]) >= HELD:
+                        if len(waiting[0][1]) >= HELD // 2:
                             yield filters()
         if waiting:
             yield filters()
