@@ -26,7 +26,7 @@ from almanac.tables import materialize, ship_package
 #: Bytes of text whose distinct words are numbered together.
 BLOCK = 1 << 23
 #: Counters that a task holds at most, about, and words of a range.
-HELD = 1 << 20
+HELD = 1 << 19
 #: Bits of the table that rules out sequences with a rare part.
 TABLE_BITS = 26
 
@@ -206,8 +206,9 @@ def count_sequences(blocks: DataFrame, size: int, least: int, ranges: int, table
     """Sequences of `size` numbered words that occur `least` times or more: ids,
     f and place (their bit in the table for longer ones)."""
     held = None if table is None else blocks.sparkSession.sparkContext.broadcast(table)
+    kept = pa.schema([("range", pa.int64()), ("n", pa.int64()), ("quotients", pa.binary()), ("remainders", pa.binary()), ("counts", pa.binary())])
 
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[list[np.ndarray], np.ndarray]] = []
 
         def joined() -> tuple[list[np.ndarray], np.ndarray]:
@@ -215,16 +216,15 @@ def count_sequences(blocks: DataFrame, size: int, least: int, ranges: int, table
             waiting.clear()
             return tally([np.concatenate(k) for k in zip(*keys)], np.concatenate(counts))
 
-        def filters() -> pd.DataFrame:
+        def filters() -> pa.RecordBatch:
             keys, counts = joined()
             own = ((keys[0] >> _HALF) * np.uint64(ranges) >> _HALF).astype(np.int64)
             cuts = np.append(np.flatnonzero(np.diff(own, prepend=-1)), len(own))
-            return pd.DataFrame([{"range": own[a], **write_filter([k[a:b] for k in keys], counts[a:b])} for a, b in zip(cuts, cuts[1:])],
-                                columns=["range", "n", "quotients", "remainders", "counts"])
+            return pa.RecordBatch.from_pylist([{"range": int(own[a]), **write_filter([k[a:b] for k in keys], counts[a:b])} for a, b in zip(cuts, cuts[1:])], kept)
 
         for batch in batches:
-            for data in batch["ids"]:
-                ids = np.frombuffer(data, np.uint32)
+            for data in batch["ids"]:  # read in place
+                ids = np.frombuffer(data.as_buffer(), np.uint32)
                 for a in range(0, len(ids), HELD // 2):  # a slice and the words that its last sequences reach into
                     keys = sequences(ids[a:a + HELD // 2 + size - 1], size, held and held.value)
                     waiting.append(tally(keys, np.ones(len(keys[0]), np.int64)))
@@ -243,7 +243,7 @@ def count_sequences(blocks: DataFrame, size: int, least: int, ranges: int, table
         words = np.stack([half for k in restore(keys) for half in (k >> _HALF, k & _LOW)], axis=1)[:, :size]
         return pd.DataFrame({"ids": pd.Series(list(words.astype(np.int64)), dtype=object), "f": counts[often].astype(np.int64), "place": _places(keys)})
 
-    filters = blocks.mapInPandas(fill, "range long, n long, quotients binary, remainders binary, counts binary")
+    filters = blocks.mapInArrow(fill, "range long, n long, quotients binary, remainders binary, counts binary")
     return materialize(filters.groupBy("range").applyInPandas(merge, "ids array<long>, f long, place long"), "sequences")
 
 
