@@ -31,10 +31,12 @@ from almanac.tables import materialize, ship_package
 WIDTH = 5
 #: Largest size over smallest size in a band.
 BAND = 1.6
-#: Cells of the histogram of a set.
-CELLS = 128
+#: Least number of cells of the histogram of a set, and elements of a cell in larger ones.
+CELLS, FILL = 128, 4
 #: Nodes of a signature that are compared pair by pair.
 FEW = 8
+#: Nodes of a block of a crowded signature.
+CROWD = 1000
 #: Signatures that a task gathers at once, about.
 GATHERED = 1 << 20
 
@@ -108,6 +110,26 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(found), np.concatenate(owners)
 
 
+def histograms(hashes: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Elements of each set in each cell, at most 255. The number of cells is a
+    power of two and grows with the set, so that the histograms of different
+    sets differ at every size."""
+    sizes = np.diff(bounds)
+    cells = np.maximum(CELLS, 1 << np.ceil(np.log2(np.maximum(sizes / FILL, 1))).astype(np.int64))
+    first = np.concatenate([[0], np.cumsum(cells)])
+    own = np.repeat(first[:-1], sizes) + (hashes & np.repeat(cells - 1, sizes).astype(np.uint64)).astype(np.int64)
+    counts = np.minimum(np.bincount(own, minlength=first[-1]), 255).astype(np.uint8)
+    return [counts[a:b].tobytes() for a, b in zip(first, first[1:])]
+
+
+def _stacked(blobs: pd.Series, cells: int) -> np.ndarray:
+    """Histograms with `cells` cells, from ones with as many or more."""
+    out = np.empty((len(blobs), cells), np.int16)
+    for i, x in enumerate(blobs):
+        out[i] = np.frombuffer(x, np.uint8).reshape(-1, cells).sum(axis=0) if len(x) > cells else np.frombuffer(x, np.uint8)
+    return out
+
+
 def _shared(blobs: pd.DataFrame) -> pd.DataFrame:
     """Nodes that share a signature, of one bucket of signatures."""
     marks = np.frombuffer(b"".join(blobs["marks"]), np.uint32)
@@ -136,9 +158,9 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
     def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
-            if len(x):
-                a, b = (np.frombuffer(b"".join(x[c]), np.uint8).reshape(len(x), CELLS).astype(np.int16) for c in ("cells_a", "cells_b"))
-                yield x.loc[9 * np.abs(a - b).sum(axis=1) <= x["size_a"] + x["size_b"], ["a", "b"]]
+            for cells, own in x.groupby(np.minimum(x["cells_a"].str.len(), x["cells_b"].str.len())):
+                apart = np.abs(_stacked(own["cells_a"], cells) - _stacked(own["cells_b"], cells)).sum(axis=1, dtype=np.int64)
+                yield own.loc[9 * apart <= own["size_a"] + own["size_b"], ["a", "b"]]
 
     near = materialize(near.mapInPandas(bound, "a long, b long"), "near-pairs")
     asked = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -166,14 +188,21 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _left_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one signature that are not connected yet and may be similar."""
-    cells = np.frombuffer(b"".join(rows["cells"]), np.uint8).reshape(len(rows), CELLS).astype(np.int16)
-    sizes, label, nodes = (rows[c].to_numpy() for c in ("size", "component", "node"))
+    """Pairs of one signature that are not connected yet and may be similar, of
+    one block or between two."""
+    rows = rows.sort_values("cells", key=lambda x: x.str.len(), kind="stable")
+    sizes, label, nodes, block = (rows[c].to_numpy() for c in ("size", "component", "node", "block"))
+    lengths = rows["cells"].str.len().to_numpy()
+    across = rows["low"].iloc[0] != rows["high"].iloc[0]
     found = [np.zeros((0, 2), np.int64)]
-    for i in range(len(rows) - 1):
-        rest = np.flatnonzero((label[i + 1:] != label[i]) & (5 * np.minimum(sizes[i + 1:], sizes[i]) >= 4 * np.maximum(sizes[i + 1:], sizes[i]))) + i + 1
-        rest = rest[9 * np.abs(cells[rest] - cells[i]).sum(axis=1) <= sizes[rest] + sizes[i]]
-        found.append(np.stack([np.full(len(rest), nodes[i]), nodes[rest]], axis=1))
+    for length in np.unique(lengths).tolist():
+        first, last = np.searchsorted(lengths, [length, length + 1])
+        cells = _stacked(rows["cells"].iloc[first:], length)
+        for i in range(first, last):
+            rest = np.flatnonzero((label[i + 1:] != label[i]) & (5 * np.minimum(sizes[i + 1:], sizes[i]) >= 4 * np.maximum(sizes[i + 1:], sizes[i]))) + i + 1
+            rest = rest[block[rest] != block[i]] if across else rest
+            rest = rest[9 * np.abs(cells[rest - first] - cells[i - first]).sum(axis=1, dtype=np.int64) <= sizes[rest] + sizes[i]]
+            found.append(np.stack([np.full(len(rest), nodes[i]), nodes[rest]], axis=1))
     return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
 
@@ -192,11 +221,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         for batch in batches:
             for part in chunks(batch, "_text"):
                 hashes, bounds = shingle_sets(list(part["_text"]))
-                owner = np.repeat(np.arange(len(part)), np.diff(bounds))
-                cells = np.bincount(owner * CELLS + (hashes & np.uint64(CELLS - 1)).astype(np.int64), minlength=len(part) * CELLS)
-                cells = np.minimum(cells, 255).astype(np.uint8).reshape(-1, CELLS)
                 yield pd.DataFrame({"_key": part["_key"], "node": _nodes(hashes, bounds).view(np.int64), "size": np.diff(bounds),
-                                    "cells": [x.tobytes() for x in cells]})
+                                    "cells": histograms(hashes, bounds)})
 
     rows = materialize(docs.mapInPandas(describe, "_key long, node long, size long, cells binary"), "sets-described")
     nodes = materialize(rows.where("size > 0").groupBy("node").agg(
@@ -238,8 +264,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     links = _confirm(shared.where("signature < 0").select("a", "b").union(stars.where("a != b")).distinct(), nodes, docs)
     found = components(links).withColumnRenamed("id", "node")
     labelled = many.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_groups = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    left = (labelled.join(open_groups, "signature").join(nodes.drop("key"), "node").groupBy("signature")
+    open_groups = labelled.groupBy("signature").agg(F.ceil(F.count("*") / CROWD).alias("blocks"), (F.min("component") != F.max("component")).alias("open"))
+    # Every pair of blocks is a group of its own, so that a crowded signature spreads over many tasks.
+    blocks = labelled.join(open_groups.where("open"), "signature").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    blocks = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
+        {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    left = (blocks.join(nodes.drop("key"), "node").groupBy("signature", "low", "high")
             .applyInPandas(_left_pairs, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = links.union(_confirm(left, nodes, docs))
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 
+from almanac.llm import similar_texts
 from almanac.llm.fingerprints import likeness, next_keys, sample_texts
 from almanac.llm.links import components
 from almanac.llm.mixing import mix_documents, plan_mix
@@ -148,3 +149,12 @@ def test_dense_groups_of_vectors_keep_their_links(spark):
     true = np.concatenate([(x @ unit.T >= 0.98).sum(axis=1) - 1 for x in np.array_split(unit, 30)])
     assert true[:12_000].mean() > 5000
     assert abs(found["n_links"] - true).sum() <= 1e-6 * true.sum()
+
+
+def test_near_copies_in_crowded_signatures(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "CROWD", 10)
+    chance, shared = random.Random(9), text(1, 700, 10_000)
+    rows = [(i, shared + " " + text(i, chance.choice([100, 500]), 10_000)) for i in range(60)]
+    rows += [(100 + i, rows[i][1] + " and more") for i in range(0, 60, 7)]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(rows)
