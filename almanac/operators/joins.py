@@ -1,11 +1,11 @@
-"""Joins: the nearest-period as-of join, the N-way outer alignment and
-stacking of panels."""
+"""Joins: the nearest-period as-of join, the as-of merge of long ordered series,
+the N-way outer alignment and stacking of panels."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,6 +45,48 @@ def nearest_join(left: DataFrame, right: DataFrame, on: str = "year",
     return placed.join(F.broadcast(periods), "_period", "left").drop("_period", "_first", "_last")
 
 
+def nearest_merge(left: DataFrame, right: DataFrame, by: Sequence[str], left_on: str, right_on: str,
+                  carry: Sequence[str], bucket: Callable[[Column], Column]) -> DataFrame:
+    """Left as-of merge to the nearest right row of the same `by` keys, in either
+    direction, for keys of any ordered type with a distance, such as timestamps.
+
+    Adds `right_on` and the `carry` columns of the match. On equal distance the
+    earlier row is taken, and of right rows with one key the one with the
+    smallest `carry`. Every left row appears once; without a match, or with a
+    null key, the added columns are null.
+
+    `bucket` maps a key to a range and must not decrease with it (the date of a
+    timestamp, say). Rows are merged within ranges; the last match before a range
+    and the first one after it come from a table with one row per range. So no
+    task orders all rows of a series, however long it is, and rows that share a
+    key are matched once.
+    """
+    by = list(by)
+    match = F.struct(F.col(right_on).alias("_at"), *carry)
+    wanted = left.select(*by, F.col(left_on).alias("_at")).where(F.col("_at").isNotNull()).distinct()
+    offered = right.where(F.col(right_on).isNotNull()).groupBy(*by, right_on).agg(F.min(match).alias("_match"))
+    rows = offered.select(*by, F.col(right_on).alias("_at"), "_match").unionByName(wanted, allowMissingColumns=True)
+    rows = rows.withColumn("_range", bucket(F.col("_at")))
+
+    # A match with the same key comes first, so that it counts as one before.
+    order = Window.partitionBy(*by, "_range").orderBy("_at", F.col("_match").isNull())
+    inside = rows.withColumns({
+        "_before": F.last("_match", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_after": F.first("_match", ignorenulls=True).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
+    }).where(F.col("_match").isNull())
+    ranges = Window.partitionBy(*by).orderBy("_range")
+    ends = rows.groupBy(*by, "_range").agg(F.min("_match").alias("_first"), F.max("_match").alias("_last")).select(
+        *by, "_range",
+        F.last("_last", ignorenulls=True).over(ranges.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+        F.first("_first", ignorenulls=True).over(ranges.rowsBetween(1, Window.unboundedFollowing)).alias("_later"))
+    before, after = F.coalesce("_before", "_earlier"), F.coalesce("_after", "_later")
+    found = inside.join(ends, [*by, "_range"]).select(*by, "_at", before.alias("_before"), after.alias("_after"))
+    earlier = F.col("_after").isNull() | (F.col("_at") - F.col("_before._at") <= F.col("_after._at") - F.col("_at"))
+    found = found.select(*by, F.col("_at").alias(left_on), F.when(earlier, F.col("_before")).otherwise(F.coalesce("_after", "_before")).alias("_found"))
+    added = {right_on: F.col("_found._at"), **{c: F.col(f"_found.{c}") for c in carry}}
+    return left.join(found, [*by, left_on], "left").withColumns(added).drop("_found")
+
+
 def align_outer(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Full outer equi-join of several frames on `keys`, where null equals
     null; duplicate keys multiply. Key columns are coalesced."""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.functions.parse import finite_or_null
+from almanac.operators.sequence import with_rows_before
 
 Keys = str | Sequence[str]
 
@@ -134,10 +135,19 @@ def rolling_mean(df: DataFrame, entity: Keys, period: Keys, value: str, out: str
 
 
 def rolling_compound(df: DataFrame, entity: Keys, period: Keys, value: str, out: str,
-                     window: int = 5, min_periods: int = 1) -> DataFrame:
+                     window: int = 5, min_periods: int = 1, slices: Column | None = None) -> DataFrame:
     """(prod(1 + r/100) - 1) * 100 over the non-null percent rates r among this
     row and the `window - 1` before it. Zero and negative factors count as they
-    are, which `exp(sum(log))` could not do."""
+    are, which `exp(sum(log))` could not do.
+
+    For series too long for one task, `slices` gives the part of the series that
+    a row belongs to; it must not decrease with the period. Each part then has
+    its own window and gets the rows before it that its first rows need.
+    """
+    if slices is not None:
+        parts = with_rows_before(df, _keys(entity), _keys(period), window - 1, slices)
+        found = rolling_compound(parts, [*_keys(entity), "_slice"], period, value, out, window, min_periods)
+        return found.where(~F.col("_before")).drop("_slice", "_before")
     w = _trailing(entity, period, window)
     cnt, prod = f"_{out}_count", f"_{out}_prod"
     framed = df.withColumns({cnt: F.count(value).over(w),

@@ -55,8 +55,9 @@ def period_leaders(df: DataFrame, entity: str, period: str, measures: Sequence[s
     """Per period and measure, the entities with the k greatest non-null
     values; ties are kept. With last_n only the latest last_n periods count.
 
-    The per-period maximum is an aggregate (map-side combined), and leaders
-    are found by joining back to it, so no period is ranked inside one task.
+    Values are counted first, and the greatest of them are chosen within the
+    partitions before a period's candidates meet. So one task ranks k values for
+    each partition at most, and ties don't add to them.
     """
     long = df.unpivot([entity, period], list(measures), "measure", "value").where(
         F.col("value").isNotNull())
@@ -65,11 +66,15 @@ def period_leaders(df: DataFrame, entity: str, period: str, measures: Sequence[s
         recent = periods.withColumn("_r", F.row_number().over(Window.orderBy(F.col(period).desc())))
         long = long.join(recent.where(F.col("_r") <= last_n).select(period), period, "left_semi")
     if k == 1:
-        best = long.groupBy(period, "measure").agg(F.max("value").alias("value"))
-        out = long.join(best, [period, "measure", "value"], "left_semi")
+        least = long.groupBy(period, "measure").agg(F.max("value").alias("_least"))
     else:
-        w = Window.partitionBy(period, "measure").orderBy(F.col("value").desc())
-        out = long.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= k).drop("_rank")
+        order = Window.partitionBy(period, "measure").orderBy(F.col("value").desc())
+        counts = long.groupBy(period, "measure", "value").agg(F.count(F.lit(1)).alias("_n"))
+        best = counts.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= k)
+        greater = F.coalesce(F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        least = best.withColumn("_greater", greater).where(F.col("_greater") < k).groupBy(period, "measure").agg(
+            F.min("value").alias("_least"))
+    out = long.join(least, [period, "measure"]).where(F.col("value") >= F.col("_least"))
     return out.select(period, "measure", entity, "value")
 
 

@@ -1,5 +1,5 @@
-"""The previous row of each row within its key, for keys that may hold a
-large share of all rows.
+"""Earlier rows of each row within its key, for keys that may hold a large share
+of all rows.
 
 A plain `lag` over `Window.partitionBy(key)` sends every row of a key to one
 task. Here rows are first split by key and a coarse bucket of the order (a
@@ -49,3 +49,25 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     prev = {f"{prefix}{c}": F.when(F.col("_seq_first"), F.col(f"_before.{c}")).otherwise(F.col(f"_seq_l_{c}"))
             for c in carry}
     return joined.withColumns(prev).drop(b, "_seq_first", "_before", *[f"_seq_l_{c}" for c in carry])
+
+
+def with_rows_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, bucket: Column) -> DataFrame:
+    """Cuts each key's rows into slices and puts the `n` rows before a slice in
+    front of it, so that a window of up to n + 1 rows can run slice by slice.
+
+    Adds `_slice` and `_before` (true on the rows put in front, which the caller
+    drops after the window). `bucket` must not decrease along `order`, as in
+    `previous_in_order`. Only the last n rows of each slice are copied.
+    """
+    keys, order = list(keys), list(order)
+    rows = df.withColumn("_slice", bucket)
+    backwards = Window.partitionBy(*keys, "_slice").orderBy(*[F.col(c).desc() for c in order])
+    row = F.struct(*order, *[c for c in df.columns if c not in order])
+    ends = rows.withColumn("_nth", F.row_number().over(backwards)).where(F.col("_nth") <= n).groupBy(*keys, "_slice").agg(
+        F.collect_list(row).alias("_rows"))
+    # A slice has a row at least, so the n slices before it hold the n rows before it.
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(-n, -1)
+    gathered = F.flatten(F.collect_list("_rows").over(earlier))
+    front = ends.select("_slice", F.slice(F.sort_array(gathered, asc=False), 1, n).alias("_rows"))
+    front = front.select("_slice", F.explode("_rows").alias("_row")).select("_row.*", "_slice", F.lit(True).alias("_before"))
+    return rows.withColumn("_before", F.lit(False)).unionByName(front)

@@ -7,18 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# CSV options that keep text exactly: quotes doubled, nulls as empty fields,
-# no trimming of leading or trailing white space.
+# CSV options that keep text exactly: quotes doubled, nulls as empty fields and
+# empty text as "", no trimming of leading or trailing white space.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
 
+# When reading, a null is told from an empty text by a value that no field holds,
+# and quoted fields may run over several lines.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\x00", "multiLine": "true", "mode": "FAILFAST"}
+
 
 def write_single_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
     """Replace `path` with one CSV file holding the rows of `df` in `order`.
@@ -32,4 +35,4 @@ def write_single_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV written by `write_single_csv` with an explicit schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)

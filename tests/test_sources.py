@@ -124,7 +124,8 @@ def test_rate_pages(spark):
 
 
 def test_csv_round_trip_keeps_text(spark):
-    rows = [("a,b", ' "quoted" ', 1, 1.05e7, None), ("plain", "  spaces  ", 2, -0.5, 3.0)]
+    rows = [("a,b", ' "quoted" ', 1, 1.05e7, None), ("plain", "  spaces  ", 2, -0.5, 3.0), ("c", "", 1, None, None), ("d", None, 1, 0.1, 1e-300),
+            ("e", 'two\nlines, "three"\r\nfour\r', 1, 1.0, 1.0), ("f", "\\", 1, 1.0, 1.0), ("g", "#\t", 1, 1.0, 1.0), ("h", " ", 1, 1.0, 1.0)]
     df = spark.createDataFrame(rows, "k string, name string, year int, x double, y double")
     path = os.path.join(tempfile.mkdtemp(prefix="almanac-csv-"), "out")
     sinks.write_single_csv(df, path, ["k", "year"])
