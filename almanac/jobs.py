@@ -272,6 +272,11 @@ def annual_rates(spark, root):
     return reportplan.annual_rates(_t(spark, root, "fx_pages"))
 
 
+def fx_quarantine(spark, root):
+    """Exchange-rate responses and entries that give no quote, with the reason."""
+    return fx.fx_quarantine(_t(spark, root, "fx_pages"))
+
+
 def fx_coverage(spark, root):
     """Per request year: rows, whether usable, quotes and their date range."""
     fxp = _t(spark, root, "fx_pages")
@@ -378,7 +383,8 @@ def drop_failed_entities(spark, root):
 
 def coverage(spark, root):
     """First year, last year and value count per report series."""
-    return feedplan.FeedSeries(_pages(spark, root)).coverage(_catalog(spark, root))
+    catalog = _catalog(spark, root)
+    return feedplan.FeedSeries(_pages(spark, root), feedplan.report_catalog(catalog)).coverage(catalog)
 
 
 def align_outer(spark, root):
@@ -478,26 +484,42 @@ def source_reconcile(spark, root, rel_tol: float = 1e-6):
 
 # ---- the report ------------------------------------------------------------
 
-def indicator_report(spark, root):
-    """The 19-column entity-year report with KPIs and euro values."""
+def _report(spark, root):
     return reportplan.indicator_report(_pages(spark, root), _catalog(spark, root), _t(spark, root, "fx_pages"))
 
 
+def _report_run(spark, root, feed=None):
+    return reportplan.run_indicator_report(_pages(spark, root), _catalog(spark, root), _t(spark, root, "fx_pages"),
+                                           work_dir(spark, "indicator_report"), feed=feed)
+
+
+def indicator_report(spark, root):
+    """The 19-column entity-year report with KPIs and euro values, also written
+    as one CSV together with the coverage of its series."""
+    return _report_run(spark, root).report
+
+
 def select_currency(spark, root, currency_code: str = "EUR"):
     """The report's money measures in one currency under neutral names."""
-    return reports.select_currency(indicator_report(spark, root), ["country", "countryiso3code", "year"],
-                                   currency_code)
+    return reports.select_currency(_report(spark, root), ["country", "countryiso3code", "year"], currency_code)
 
 
 def eur_latest_snapshot(spark, root):
     """Latest euro total output per reported entity with its dollar value."""
-    return reportplan.eur_latest_snapshot(indicator_report(spark, root))
+    return reportplan.eur_latest_snapshot(_report(spark, root))
 
 
 def run_summary(spark, root):
-    """Row, entity, dropped-entity and rate-year counts of a report run."""
-    return reportplan.run_summary(indicator_report(spark, root), drop_failed_entities(spark, root),
-                                  annual_rates(spark, root))
+    """Row, entity, dropped-entity and rate-year counts of a report run, from
+    one parse of the feed."""
+    feed = feedplan.FeedSeries(_pages(spark, root), feedplan.report_catalog(_catalog(spark, root)))
+    dropped = feedplan.drop_failed_entities(_pages(spark, root), _catalog(spark, root), _t(spark, root, "entities"), feed)
+    return reportplan.run_summary(_report_run(spark, root, feed), dropped, annual_rates(spark, root))
+
+
+def vintage_reconcile(spark, root):
+    """Bulk values beside the feed as it was fetched nearest to their load time."""
+    return feedplan.vintage_reconcile(_t(spark, root, "panel_rows"), _pages(spark, root), _catalog(spark, root))
 
 
 def observation_upsert(spark, root):

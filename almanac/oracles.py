@@ -38,6 +38,8 @@ ORACLE_SQL: dict[str, str] = {
     "request_grid": B.REQUEST_GRID_SQL,
     "clean_rates": f"SELECT fx_page_id, request_year, date, rate FROM ({B.CLEAN_RATES_SQL})",
     "fx_quote_ingest": f"SELECT fx_page_id, request_year, date, rate FROM ({B.CLEAN_RATES_SQL})",
+    "fx_flatten": B.FX_FLATTEN_SQL,
+    "fx_quarantine": B.FX_QUARANTINE_SQL,
     "annual_rates": B.ANNUAL_RATES_SQL,
     "annual_mean": B.ANNUAL_MEAN_SQL,
     "latest_n_periods": B.LATEST_N_PERIODS_SQL,

@@ -355,3 +355,28 @@ SELECT d.entity_code, d.year, d.gdp_per_capita_usd, d.gdp_total_usd, n.rate_usd_
 FROM d JOIN n ON d.entity_code = n.entity_code AND d.year = n.year
 """
 
+# Entries of every good exchange-rate response, with the quote as JSON text or the content of a string.
+FX_FLATTEN_SQL = """
+SELECT fx_page_id, request_year, kv.key AS date_key,
+       CASE json_type(kv.value -> 'EUR') WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN kv.value ->> 'EUR'
+            ELSE CAST(kv.value -> 'EUR' AS VARCHAR) END AS eur
+FROM (
+  SELECT fx_page_id, request_year, unnest(map_entries(CAST(body::JSON -> 'rates' AS MAP(VARCHAR, JSON)))) AS kv
+  FROM fx_pages
+  WHERE http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body::JSON -> 'rates') = 'OBJECT' ELSE false END)
+"""
+
+# Responses without rates, and entries that give no quote.
+FX_QUARANTINE_SQL = f"""
+SELECT fx_page_id, request_year, http_status, NULL AS date_key, NULL AS eur,
+       CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status <> 200 THEN 'http_error'
+            WHEN body IS NULL OR NOT json_valid(body) THEN 'not_json' ELSE 'bad_shape' END AS reason
+FROM fx_pages
+WHERE NOT coalesce(http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body::JSON -> 'rates') = 'OBJECT' ELSE false END, false)
+UNION ALL
+SELECT fx_page_id, request_year, 200, date_key, eur,
+       CASE WHEN NOT regexp_full_match(date_key, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') OR TRY_CAST(date_key AS DATE) IS NULL THEN 'bad_date'
+            WHEN eur IS NULL THEN 'no_eur' ELSE 'bad_rate' END
+FROM ({FX_FLATTEN_SQL}) f
+WHERE NOT EXISTS (SELECT * FROM ({CLEAN_RATES_SQL}) q WHERE q.fx_page_id = f.fx_page_id AND CAST(q.date AS VARCHAR) = f.date_key)
+"""

@@ -18,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.operators.clean import dedupe_first, drop_empty_rows
-from almanac.operators.joins import align_outer
+from almanac.operators.clean import dedupe_first, drop_empty_rows, null_non_finite
+from almanac.operators.joins import align_outer, nearest_merge
 from almanac.operators.kpis import abs_change, cagr_attach, pct_change
+from almanac.operators.quality import delay_seconds
 from almanac.operators.sequence import previous_in_order
 from almanac.schemas import REPORT_MEASURES
 from almanac.sources import pages as P
@@ -76,11 +77,14 @@ class FeedSeries:
 
     All frames derive from one scan and parse of the pages: the parsed record
     rows, clustered by fetch_id, are saved once to the checkpoint folder and
-    every branch (fetch choice, observations, failures) reads that copy.
+    every branch (fetch choice, observations, failures) reads that copy. With
+    `indicators` (indicator_code), only the pages of these are parsed.
     """
 
-    def __init__(self, pages: DataFrame):
+    def __init__(self, pages: DataFrame, indicators: DataFrame | None = None):
         self.pages = pages
+        if indicators is not None:  # a fixed catalog
+            pages = pages.join(F.broadcast(indicators.select("indicator_code")), "indicator_code", "left_semi")
         self.rows = materialize(P.observation_rows(pages))
         kept = self.rows.where(F.col("kept") & F.col("is_object") & F.col("year").isNotNull())
         self.obs = kept.select(*P.OBSERVATION_COLUMNS, "page")
@@ -138,7 +142,7 @@ def build_panel(pages: DataFrame, catalog: DataFrame, feed: FeedSeries | None =
     With on_missing='drop_entity' an entity with any failed report series is
     left out entirely; with 'keep' a failed series only leaves its column null.
     """
-    feed = feed or FeedSeries(pages)
+    feed = feed or FeedSeries(pages, report_catalog(catalog))
     report = F.broadcast(report_catalog(catalog))
     obs = feed.chosen_observations().join(report, "indicator_code")
     if on_missing == "drop_entity":
@@ -156,7 +160,7 @@ def align_outer_series(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """The three report series of each entity, full outer joined on
     (request_code, country, countryiso3code, year) with null matching null and
     repeated years multiplying; failed entities included, all-null rows kept."""
-    feed = FeedSeries(pages)
+    feed = FeedSeries(pages, report_catalog(catalog))
     report = F.broadcast(report_catalog(catalog))
     obs = feed.chosen_observations(deduped=False).join(report, "indicator_code")
     keys = ["request_code", *PANEL_KEYS]
@@ -228,12 +232,12 @@ def page_completeness(pages: DataFrame) -> DataFrame:
         "pages_kept", F.coalesce("_complete", F.lit(False)).alias("complete"))
 
 
-def failed_series_report(pages: DataFrame, catalog: DataFrame, entities: DataFrame) -> DataFrame:
+def failed_series_report(pages: DataFrame, catalog: DataFrame, entities: DataFrame, feed: FeedSeries | None = None) -> DataFrame:
     """Every expected report series that yielded no usable data, with the
     reason and the number of distinct fetches seen for it."""
     grid = request_grid(entities, catalog).select(*SERIES)
     seen = pages.groupBy(*SERIES).agg(F.countDistinct("fetch_id").alias("n_fetches"))
-    feed = FeedSeries(pages)
+    feed = feed or FeedSeries(pages, report_catalog(catalog))
     chosen = feed.chosen.select(*SERIES, F.lit(True).alias("_has_fetch"))
     with_obs = feed.chosen_observations(deduped=False).select(*SERIES).distinct().withColumn(
         "_has_obs", F.lit(True))
@@ -246,9 +250,34 @@ def failed_series_report(pages: DataFrame, catalog: DataFrame, entities: DataFra
         *SERIES, "reason", F.coalesce("n_fetches", F.lit(0)).alias("n_fetches"))
 
 
-def drop_failed_entities(pages: DataFrame, catalog: DataFrame, entities: DataFrame) -> DataFrame:
+def drop_failed_entities(pages: DataFrame, catalog: DataFrame, entities: DataFrame, feed: FeedSeries | None = None) -> DataFrame:
     """Entities with at least one failed report series and the sorted codes of
     those series (at most one per report indicator)."""
-    failed = failed_series_report(pages, catalog, entities)
+    failed = failed_series_report(pages, catalog, entities, feed)
     return failed.groupBy("request_code").agg(
         F.array_sort(F.collect_set("indicator_code")).alias("failed_indicators"))
+
+
+def vintage_reconcile(panel_rows: DataFrame, pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each bulk value beside the feed's value in the fetch nearest to the time
+    its file was loaded, so that later revisions don't pass for disagreements.
+
+    One row per finite value of a report measure, file, entity and year.
+    Candidates are all fetches of the series with a good page 1, by the time of
+    that page; on equal distance the earlier one, then the smaller fetch_id.
+    rel_diff is relative to the greater of the two values.
+    """
+    bulk = null_non_finite(panel_rows).dropDuplicates(["entity_code", "source_file", "year"])
+    values = bulk.unpivot(["entity_code", "source_file", "loaded_at", "year"], list(REPORT_MEASURES), "measure", "bulk_value").where(
+        F.col("bulk_value").isNotNull())
+    measures = catalog.where(F.col("column_name").isin(*REPORT_MEASURES)).select("indicator_code", F.col("column_name").alias("measure"))
+    feed = FeedSeries(pages, measures)
+    fetched = feed.fetch_table.join(F.broadcast(measures), "indicator_code").select(
+        F.col("request_code").alias("entity_code"), "measure", F.col("p1_fetched_at").alias("fetched_at"), "fetch_id")
+    matched = nearest_merge(values, fetched, ["entity_code", "measure"], "loaded_at", "fetched_at", ["fetch_id"], F.to_date)
+    found = matched.join(feed.deduped().select("fetch_id", "year", F.col("value").alias("feed_value")), ["fetch_id", "year"], "left")
+    a, b = F.col("bulk_value"), F.col("feed_value")
+    greater = F.greatest(F.abs(a), F.abs(b))
+    return found.select("entity_code", "source_file", "year", "measure", "bulk_value", "fetch_id",
+                        delay_seconds("fetched_at", "loaded_at").alias("gap_s"), "feed_value",
+                        F.when(b.isNotNull(), F.when(greater == 0, 0.0).otherwise(F.abs(a - b) / greater)).alias("rel_diff"))

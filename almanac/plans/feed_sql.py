@@ -242,7 +242,31 @@ SELECT CAST(min(year) AS INTEGER) AS first_year, CAST(2027 - min(year) + 1 AS IN
 FROM ({BUILD_PANEL_SQL})
 """
 
+# Bulk values beside the fetch nearest to their load time.
+VINTAGE_RECONCILE_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (entity_code, source_file, year) * FROM panel_rows),
+v AS (
+  SELECT * FROM (
+    SELECT entity_code, source_file, loaded_at, year, unnest(['population', 'gdp_per_capita_usd', 'inflation_pct']) AS measure,
+           unnest([population, gdp_per_capita_usd, inflation_pct]) AS bulk_value FROM p)
+  WHERE isfinite(bulk_value)),
+f AS (SELECT f.*, c.column_name AS measure FROM ({FETCHES_SQL}) f JOIN indicator_catalog c USING (indicator_code)),
+k AS (SELECT DISTINCT entity_code, measure, loaded_at FROM v),
+m AS (
+  SELECT k.*, f.fetch_id, f.p1_fetched_at,
+         row_number() OVER (PARTITION BY k.entity_code, k.measure, k.loaded_at
+                            ORDER BY abs(epoch_us(f.p1_fetched_at) - epoch_us(k.loaded_at)), f.p1_fetched_at, f.fetch_id) AS rn
+  FROM k LEFT JOIN f ON f.request_code = k.entity_code AND f.measure = k.measure)
+SELECT v.entity_code, v.source_file, v.year, v.measure, v.bulk_value, m.fetch_id,
+       (epoch_us(m.p1_fetched_at) - epoch_us(v.loaded_at)) / 1e6 AS gap_s, d.value AS feed_value,
+       CASE WHEN d.value IS NULL THEN NULL WHEN d.value = 0 AND bulk_value = 0 THEN 0
+            ELSE abs(bulk_value - d.value) / greatest(abs(bulk_value), abs(d.value)) END AS rel_diff
+FROM v JOIN m ON m.rn = 1 AND m.entity_code = v.entity_code AND m.measure = v.measure AND m.loaded_at = v.loaded_at
+LEFT JOIN ({DEDUPED_SQL}) d ON d.fetch_id = m.fetch_id AND d.year = v.year
+"""
+
 FEED_ORACLE_SQL = {
+    "vintage_reconcile": VINTAGE_RECONCILE_SQL,
     "page_quarantine": PAGE_QUARANTINE_SQL,
     "record_quarantine": RECORD_QUARANTINE_SQL,
     "parse_period": PARSE_PERIOD_SQL,

@@ -3,15 +3,16 @@ entity-year table with KPIs and euro values, and its run bookkeeping."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from almanac.operators.currency import EUR_COLUMNS, annual_mean, convert_currency, latest_n_periods, rate_horizon
 from almanac.operators.joins import nearest_join
 from almanac.operators.kpis import KPI_COLUMNS, panel_kpis
-from almanac.plans.feed import PANEL_KEYS, FeedSeries, build_panel
+from almanac.plans.feed import PANEL_KEYS, FeedSeries, build_panel, report_catalog
 from almanac.schemas import REPORT_MEASURES
 from almanac.sources import fx
 from almanac.sources.sinks import write_single_csv
@@ -58,38 +59,46 @@ def indicator_report(pages: DataFrame, catalog: DataFrame, fx_pages: DataFrame,
 
 @dataclass
 class RunResult:
+    """What a report run did: whether it wrote `path`, the report's rows and
+    entities, the saved report and the coverage of its series."""
+
     written: bool
     n_rows: int
+    n_entities: int
     path: str
+    report: DataFrame
+    coverage: DataFrame
 
 
 def run_indicator_report(pages: DataFrame, catalog: DataFrame, fx_pages: DataFrame, out_path: str,
-                         as_of_year: int = 2027) -> RunResult:
-    """Compute the report, write it as one CSV sorted by country then year
-    (replacing earlier output) and return the row count. Nothing is written
-    when no entity survives."""
-    report = indicator_report(pages, catalog, fx_pages, as_of_year)
-    checkpointed = materialize(report)
-    if checkpointed.isEmpty():
-        return RunResult(False, 0, out_path)
-    write_single_csv(checkpointed, out_path, ["country", "year"])
-    return RunResult(True, checkpointed.count(), out_path)
-
-
-def run_summary(report: DataFrame, dropped: DataFrame, rates: DataFrame) -> DataFrame:
+                         as_of_year: int = 2027, feed: FeedSeries | None = None) -> RunResult:
+    """Compute the report and write it as one CSV sorted by country then year,
+    replacing earlier output. Nothing is written when no entity survives.
+
+    Rows and entities are counted while the report is saved, and the coverage of
+    every report series goes to `out_path` with the ending `_coverage`.
+    """
+    feed = feed or FeedSeries(pages, report_catalog(catalog))
+    counted = Observation("report")
+    first = F.lag("year").over(Window.partitionBy(*REPORT_ENTITY).orderBy("year")).isNull()
+    report = indicator_report(pages, catalog, fx_pages, as_of_year, feed).withColumn("_first", first)
+    saved = materialize(report.observe(counted, F.count(F.lit(1)).alias("rows"), F.count_if("_first").alias("entities")), "report").drop("_first")
+    counts = counted.get
+    coverage = materialize(feed.coverage(catalog), "coverage")
+    result = RunResult(counts["rows"] > 0, counts["rows"], counts["entities"], out_path, saved, coverage)
+    if result.written:
+        write_single_csv(saved, out_path, ["country", "year", "countryiso3code"])
+        write_single_csv(coverage, f"{out_path}_coverage", ["request_code", "indicator_code"])
+    logging.getLogger(__name__).info("%s: %d rows of %d entities", out_path if result.written else "nothing written", result.n_rows, result.n_entities)
+    return result
+
+
+def run_summary(run: RunResult, dropped: DataFrame, rates: DataFrame) -> DataFrame:
     """One row: report rows, distinct entities, dropped entities, rate years
     and whether the run produced nothing."""
-    parts = [
-        report.agg(F.count(F.lit(1)).alias("n_rows"),
-                   F.count_distinct(F.struct(*REPORT_ENTITY)).alias("n_entities")),
-        dropped.agg(F.count(F.lit(1)).alias("n_dropped")),
-        rates.agg(F.count(F.lit(1)).alias("n_rate_years")),
-    ]
-    stacked = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(
-        parts[2], allowMissingColumns=True)
-    names = ["n_rows", "n_entities", "n_dropped", "n_rate_years"]
-    out = stacked.agg(*[F.max(n).alias(n) for n in names])
-    return out.withColumn("empty", F.col("n_rows") == 0)
+    counts = dropped.agg(F.count(F.lit(1)).alias("n_dropped")).crossJoin(rates.agg(F.count(F.lit(1)).alias("n_rate_years")))
+    return counts.select(F.lit(run.n_rows).cast("long").alias("n_rows"), F.lit(run.n_entities).cast("long").alias("n_entities"),
+                         "n_dropped", "n_rate_years", F.lit(not run.written).alias("empty"))
 
 
 def eur_latest_snapshot(report: DataFrame) -> DataFrame:

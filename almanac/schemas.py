@@ -69,9 +69,10 @@ RAW_TABLES = {
 PAGE_BODY = "array<variant>"
 
 # An exchange-rate body: {"amount", "base", "start_date", "end_date",
-# "rates": {"YYYY-MM-DD": {"EUR": rate, ...}}}.
+# "rates": {"YYYY-MM-DD": {"EUR": rate, ...}}}. Each day is kept as its own JSON
+# text, so that numbers stay as they were written.
 FX_BODY = ("struct<amount:double, base:string, start_date:string, end_date:string, "
-           "rates:map<string,variant>>")
+           "rates:map<string,string>>")
 
 # The three measures of the indicator report, in output order.
 REPORT_MEASURES = ("population", "gdp_per_capita_usd", "inflation_pct")

@@ -28,7 +28,7 @@ def fx_flatten(fx_pages: DataFrame, quote: str = "EUR") -> DataFrame:
     the quote member as text (null when null or absent). Nothing is filtered."""
     parsed = parse_fx_pages(fx_pages, quote).where("good")
     entries = parsed.select("fx_page_id", "request_year", F.explode("rates").alias("date_key", "_v"))
-    eur = F.expr(f"try_variant_get(_v, '$.{quote}', 'string')")
+    eur = F.from_json("_v", f"`{quote}` string")[quote]
     return entries.select("fx_page_id", "request_year", "date_key", eur.alias("eur"))
 
 
@@ -37,7 +37,7 @@ def quote_issue(date_key, eur):
     t = trim_ws(eur)
     rate = t.try_cast("double")
     return (F.when(strict_date(date_key).isNull(), F.lit("bad_date"))
-            .when(eur.isNull(), F.lit("no_quote"))
+            .when(eur.isNull(), F.lit("no_eur"))
             .when(~t.rlike(DECIMAL_PATTERN), F.lit("bad_rate"))
             .when(~is_finite(rate), F.lit("bad_rate")))
 
@@ -55,15 +55,19 @@ def clean_rates(flat: DataFrame) -> DataFrame:
 
 
 def fx_quarantine(fx_pages: DataFrame, quote: str = "EUR") -> DataFrame:
-    """Unusable responses and dropped quotes, each with a reason."""
+    """Unusable responses and entries that give no quote, each with a reason:
+    timeout, http_error, not_json or bad_shape for a response, and bad_date,
+    no_eur or bad_rate for an entry. Every entry is either a quote or here."""
     parsed = parse_fx_pages(fx_pages, quote)
+    text = F.lit(None).cast("string")
     bad_pages = parsed.where(~F.col("good")).select(
-        "fx_page_id", "request_year", F.lit(None).cast("string").alias("date_key"),
+        "fx_page_id", "request_year", "http_status", text.alias("date_key"), text.alias("eur"),
         F.when(F.col("http_status").isNull(), "timeout")
          .when(F.col("http_status") != 200, "http_error")
-         .otherwise("bad_body").alias("reason"))
-    flat = fx_flatten(fx_pages, quote)
-    bad_quotes = flat.select("fx_page_id", "request_year", "date_key",
-                             quote_issue(F.col("date_key"), F.col("eur")).alias("reason")
-                             ).where(F.col("reason").isNotNull())
+         .when(F.col("body").isNull() | F.try_parse_json("body").isNull(), "not_json")
+         .otherwise("bad_shape").alias("reason"))
+    # The status of a good response is 200.
+    bad_quotes = fx_flatten(fx_pages, quote).select(
+        "fx_page_id", "request_year", F.lit(200).alias("http_status"), "date_key", "eur",
+        quote_issue(F.col("date_key"), F.col("eur")).alias("reason")).where(F.col("reason").isNotNull())
     return bad_pages.unionByName(bad_quotes)

@@ -109,7 +109,7 @@ def with_record_fields(items: DataFrame) -> DataFrame:
         "is_object": F.col("_rec").isNotNull(),
         "country": _v("try_variant_get(_rec.country, '$.value', 'string')"),
         "countryiso3code": _v("try_variant_get(_rec.countryiso3code, '$', 'string')"),
-        "date": _v("try_variant_get(_rec.date, '$', 'string')"),
+        "date": _json_text("_rec.date"),
         "value": _json_text("_rec.value"),
     }).drop("_rec")
 

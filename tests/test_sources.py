@@ -120,7 +120,7 @@ def test_rate_pages(spark):
     assert sorted((str(r["date"]), r["rate"]) for r in quotes.collect()) == [
         ("2001-01-02", 1.0), ("2001-01-03", 1.2), ("2001-01-09", 1.1)]
     reasons = sorted(r["reason"] for r in fx.fx_quarantine(fxp).collect())
-    assert reasons == ["bad_date", "bad_rate", "http_error", "no_quote", "no_quote"]
+    assert reasons == ["bad_date", "bad_rate", "http_error", "no_eur", "no_eur"]
 
 
 def test_csv_round_trip_keeps_text(spark):
