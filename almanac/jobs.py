@@ -17,6 +17,7 @@ from almanac import tables
 from almanac.operators import clean, currency, joins, kpis, quality, reports
 from almanac.operators.currency import EUR_COLUMNS
 from almanac.plans import feed as feedplan
+from almanac.plans import landing
 from almanac.plans import report as reportplan
 from almanac.schemas import REPORT_MEASURES
 from almanac.sources import fx, pages as P, sinks
@@ -172,8 +173,11 @@ def year_coverage(spark, root):
 
 
 def panel_bulk_merge(spark, root):
-    """The bulk panel keyed by entity and year, newest file winning, values as stored."""
-    return clean.merge_bulk_panel(_t(spark, root, "panel_rows"))
+    """The bulk files merged into a stored panel keyed by entity and year, newest
+    file winning, values as stored."""
+    store = landing.bulk_panel_store(spark, work_dir(spark, "bulk_panel"))
+    landing.load_bulk_panel(spark.read.parquet(tables.table_path(root, "panel_rows")), store)
+    return store.read()
 
 
 def sort_panel(spark, root):
@@ -258,8 +262,11 @@ def clean_rates(spark, root):
 
 
 def fx_quote_ingest(spark, root):
-    """Daily quote table landed from the exchange-rate responses."""
-    return _quotes(spark, root).drop("rate_text")
+    """Daily quotes landed from the exchange-rate responses as a table, beside the
+    quarantine of unusable responses and entries."""
+    path = work_dir(spark, "quotes")
+    landing.land_quotes(_t(spark, root, "fx_pages"), path)
+    return spark.read.parquet(f"{path}/quotes")
 
 
 def annual_mean(spark, root):
@@ -326,8 +333,11 @@ def request_grid(spark, root):
 
 
 def observation_ingest(spark, root):
-    """Typed observations of the kept pages of every fetch."""
-    return P.observations(P.observation_rows(_pages(spark, root)))
+    """Typed observations of the kept pages of every fetch, landed as a table
+    beside the quarantine of what can't be read."""
+    path = work_dir(spark, "observations")
+    landing.land_observations(_pages(spark, root), path)
+    return spark.read.parquet(f"{path}/observations")
 
 
 def page_unwrap(spark, root):
@@ -433,7 +443,7 @@ def retry_outcomes(spark, root):
 
 def approx_reporters_per_year(spark, root):
     """Distinct reporting entities per indicator and year."""
-    obs = observation_ingest(spark, root).where(F.col("value").isNotNull())
+    obs = P.observations(P.observation_rows(_pages(spark, root))).where(F.col("value").isNotNull())
     return obs.groupBy("indicator_code", "year").agg(
         F.count_distinct("request_code").alias("reporters"))
 

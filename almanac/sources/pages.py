@@ -171,6 +171,17 @@ def kept_page_flags(rows: DataFrame) -> DataFrame:
     return flagged.withColumn("kept", F.coalesce(kept, F.lit(False))).drop("_rank")
 
 
+def _typed(items: DataFrame) -> DataFrame:
+    """Record rows with the typed fields of the panel and why a record gives no
+    observation (`issue`), without the JSON."""
+    year = strict_year(F.col("date"))
+    return with_record_fields(items).select(
+        "page_id", "fetch_id", "request_code", "indicator_code", "page", "pages_announced",
+        "fetched_at", F.col("position").cast("int").alias("position"), "is_object", "country",
+        "countryiso3code", year.alias("year"), strict_double(F.col("value")).alias("value"),
+        *[c for c in ("page_issue", "date") if c in items.columns or c == "date"])
+
+
 def observation_rows(pages: DataFrame) -> DataFrame:
     """Typed record rows of the counted good pages of every fetch, clustered
     by fetch_id, with the `kept` page flag.
@@ -179,14 +190,16 @@ def observation_rows(pages: DataFrame) -> DataFrame:
     page 1 of every fetch is visible. `announced` is the page count of the
     fetch's page 1. `observations` keeps the rows that are observations.
     """
-    items = with_record_fields(page_items(pages, keep_empty=True))
-    compact = items.select(
-        "page_id", "fetch_id", "request_code", "indicator_code", "page", "pages_announced",
-        "fetched_at", F.col("position").cast("int").alias("position"), "is_object", "country",
-        "countryiso3code", strict_year(F.col("date")).alias("year"),
-        strict_double(F.col("value")).alias("value"))
-    flagged = kept_page_flags(compact.repartition("fetch_id"))
-    return flagged.withColumnRenamed("_announced", "announced")
+    rows = _typed(page_items(pages, keep_empty=True)).drop("date")
+    return kept_page_flags(rows.repartition("fetch_id")).withColumnRenamed("_announced", "announced")
+
+
+def landed_rows(pages: DataFrame) -> DataFrame:
+    """Every response in typed rows: one per record of a good page, and one with
+    null position for a page without records or with a `page_issue`."""
+    parsed = parse_pages(pages)
+    return _typed(parsed.select("page_id", "fetch_id", "request_code", "indicator_code", "page", "pages_announced", "fetched_at",
+                                page_issue(parsed).alias("page_issue"), F.posexplode_outer("records").alias("position", "item")))
 
 
 OBSERVATION_COLUMNS = ("page_id", "position", "fetch_id", "request_code", "indicator_code",
