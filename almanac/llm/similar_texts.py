@@ -31,12 +31,12 @@ from almanac.tables import materialize, ship_package
 WIDTH = 5
 #: Largest size over smallest size in a band.
 BAND = 1.6
-#: Least number of cells of the histogram of a set, and elements of a cell in larger ones.
-CELLS, FILL = 128, 4
+#: Least number of cells of the histogram of a set. Larger sets have a cell or more for each element.
+CELLS = 64
 #: Nodes of a signature that are compared pair by pair.
 FEW = 8
-#: Nodes of a block of a crowded signature.
-CROWD = 1000
+#: Nodes of a block of a crowded signature, and of the blocks that a task compares at once, about.
+CROWD, COMPARED = 1000, 20_000
 #: Signatures that a task gathers at once, about.
 GATHERED = 1 << 20
 
@@ -111,25 +111,50 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def histograms(hashes: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    """Elements of each set in each cell, at most 255. The number of cells is a
-    power of two and grows with the set, so that the histograms of different
-    sets differ at every size."""
+    """Elements of each set in each cell, at most 15, two cells in a byte. The
+    number of cells is a power of two and grows with the set, so that the
+    histograms of different sets differ at every size."""
     sizes = np.diff(bounds)
-    cells = np.maximum(CELLS, 1 << np.ceil(np.log2(np.maximum(sizes / FILL, 1))).astype(np.int64))
+    cells = np.maximum(CELLS, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
     first = np.concatenate([[0], np.cumsum(cells)])
     own = np.repeat(first[:-1], sizes) + (hashes & np.repeat(cells - 1, sizes).astype(np.uint64)).astype(np.int64)
-    counts = np.minimum(np.bincount(own, minlength=first[-1]), 255).astype(np.uint8)
-    return [counts[a:b].tobytes() for a, b in zip(first, first[1:])]
+    counts = np.minimum(np.bincount(own, minlength=first[-1]), 15).astype(np.uint8)
+    halves = [(a, (a + b) // 2, b) for a, b in zip(first.tolist(), first[1:].tolist())]
+    return [(counts[a:m] | counts[m:b] << 4).tobytes() for a, m, b in halves]
 
 
 def _stacked(blobs: pd.Series, cells: int) -> np.ndarray:
     """Histograms with `cells` cells, from ones with as many or more."""
-    out = np.empty((len(blobs), cells), np.int16)
-    for i, x in enumerate(blobs):
-        out[i] = np.frombuffer(x, np.uint8).reshape(-1, cells).sum(axis=0) if len(x) > cells else np.frombuffer(x, np.uint8)
+    out = np.empty((len(blobs), cells), np.uint8)
+    lengths = blobs.str.len().to_numpy()
+    for length in np.unique(lengths).tolist():
+        at = np.flatnonzero(lengths == length)
+        packed = np.frombuffer(b"".join(blobs.iloc[at]), np.uint8).reshape(len(at), length)
+        out[at] = _folded(np.concatenate([packed & 15, packed >> 4], axis=1), cells)
     return out
 
 
+def _folded(histogram: np.ndarray, cells: int) -> np.ndarray:
+    """The same histograms with fewer cells, of at most 255 elements each."""
+    if histogram.shape[1] <= cells:
+        return histogram
+    return np.minimum(histogram.reshape(len(histogram), -1, cells).sum(axis=1, dtype=np.uint16), 255).astype(np.uint8)
+
+
+def _near(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets with these histograms, `sizes` elements together, may be similar."""
+    return 9 * (np.maximum(a, b) - np.minimum(a, b)).sum(axis=-1, dtype=np.int32) <= sizes
+
+
+def _may_be_similar(a: pd.Series, b: pd.Series, sizes: np.ndarray) -> np.ndarray:
+    """The same for pairs of whole histograms."""
+    found, halves = np.zeros(len(a), bool), np.minimum(a.str.len().to_numpy(), b.str.len().to_numpy())
+    for half in np.unique(halves).tolist():
+        for at in np.array_split(np.flatnonzero(halves == half), 1 + len(a) * half // (1 << 23)):
+            found[at] = _near(_stacked(a.iloc[at], 2 * half), _stacked(b.iloc[at], 2 * half), sizes[at])
+    return found
+
+
 def _shared(blobs: pd.DataFrame) -> pd.DataFrame:
     """Nodes that share a signature, of one bucket of signatures."""
     marks = np.frombuffer(b"".join(blobs["marks"]), np.uint32)
@@ -158,9 +183,7 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
     def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
-            for cells, own in x.groupby(np.minimum(x["cells_a"].str.len(), x["cells_b"].str.len())):
-                apart = np.abs(_stacked(own["cells_a"], cells) - _stacked(own["cells_b"], cells)).sum(axis=1, dtype=np.int64)
-                yield own.loc[9 * apart <= own["size_a"] + own["size_b"], ["a", "b"]]
+            yield x.loc[_may_be_similar(x["cells_a"], x["cells_b"], (x["size_a"] + x["size_b"]).to_numpy()), ["a", "b"]]
 
     near = materialize(near.mapInPandas(bound, "a long, b long"), "near-pairs")
     asked = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -188,22 +211,32 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _left_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one signature that are not connected yet and may be similar, of
-    one block or between two."""
-    rows = rows.sort_values("cells", key=lambda x: x.str.len(), kind="stable")
+    """Pairs within each pair of blocks (signature, low, high) that are not
+    connected yet and may be similar."""
+    rows = rows.sort_values(["signature", "low", "high"], ignore_index=True)
+    groups = rows[["signature", "low", "high"]].to_numpy()
+    cuts = np.append(np.flatnonzero(np.append(True, (groups[1:] != groups[:-1]).any(axis=1))), len(rows))
     sizes, label, nodes, block = (rows[c].to_numpy() for c in ("size", "component", "node", "block"))
-    lengths = rows["cells"].str.len().to_numpy()
-    across = rows["low"].iloc[0] != rows["high"].iloc[0]
+    fine = _stacked(rows["cells"], CELLS)
+    coarse = _folded(fine, CELLS // 4)  # most pairs differ in a coarse view already
     found = [np.zeros((0, 2), np.int64)]
-    for length in np.unique(lengths).tolist():
-        first, last = np.searchsorted(lengths, [length, length + 1])
-        cells = _stacked(rows["cells"].iloc[first:], length)
-        for i in range(first, last):
-            rest = np.flatnonzero((label[i + 1:] != label[i]) & (5 * np.minimum(sizes[i + 1:], sizes[i]) >= 4 * np.maximum(sizes[i + 1:], sizes[i]))) + i + 1
-            rest = rest[block[rest] != block[i]] if across else rest
-            rest = rest[9 * np.abs(cells[rest - first] - cells[i - first]).sum(axis=1, dtype=np.int64) <= sizes[rest] + sizes[i]]
-            found.append(np.stack([np.full(len(rest), nodes[i]), nodes[rest]], axis=1))
-    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+    for first, last in zip(cuts.tolist(), cuts[1:].tolist()):
+        across = groups[first, 1] != groups[first, 2]
+        step = max(1, (1 << 18) // (last - first))
+        for a in range(first, last, step):
+            own, rest = np.arange(a, min(a + step, last))[:, None], np.arange(a, last)[None]
+            both = sizes[own] + sizes[rest]
+            open_ = (rest > own) & (label[own] != label[rest]) & (9 * np.abs(sizes[own] - sizes[rest]) <= both)
+            if across:
+                open_ &= block[own] != block[rest]
+            i, j = np.nonzero(open_)
+            i, j = i + a, j + a
+            for view in (coarse, fine):
+                near = _near(view[i], view[j], sizes[i] + sizes[j])
+                i, j = i[near], j[near]
+            near = _may_be_similar(rows["cells"].iloc[i], rows["cells"].iloc[j], sizes[i] + sizes[j]) if len(i) else np.zeros(0, bool)
+            found.append(np.stack([nodes[i[near]], nodes[j[near]]], axis=1))
+    return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -269,7 +302,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     blocks = labelled.join(open_groups.where("open"), "signature").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     blocks = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    left = (blocks.join(nodes.drop("key"), "node").groupBy("signature", "low", "high")
+    tasks = max(16, many.count() // COMPARED)
+    left = (blocks.join(nodes.drop("key"), "node").groupBy(F.pmod(F.xxhash64("signature", "low", "high"), F.lit(tasks)).alias("task"))
             .applyInPandas(_left_pairs, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = links.union(_confirm(left, nodes, docs))
 
