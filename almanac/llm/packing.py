@@ -31,7 +31,7 @@ from almanac.tables import ship_package
 #: Id after the last token of every document.
 END = 1
 #: Tokens planned at once.
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 #: Padding tokens that a cut is worth: between sentences, and inside one.
 SENTENCE_COST, INSIDE_COST = 1.0, 8.0
 #: Tokens between possible cuts inside a sentence.
@@ -147,7 +147,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, key:
         sentence_end[[i for x, i in ranks.value.items() if x.strip() and x[-1] in b".!?" or x == b"\n"]] = True
         packer = _Packer(capacity, sentence_end, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            for part in chunks(batch, "_text", 1 << 22):
+            for part in chunks(batch, "_text"):
                 for own, ids in zip(part["_key"], coder.encode(part["_text"])):
                     packer.add(own, np.append(ids, np.int32(END)))
                     if packer.held >= BLOCK:
