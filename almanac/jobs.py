@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac import tables
-from almanac.operators import clean, currency, joins, kpis, quality, reports
+from almanac.operators import clean, currency, joins, kpis, quality, regions, reports, series
 from almanac.operators.currency import EUR_COLUMNS
 from almanac.plans import feed as feedplan
 from almanac.plans import landing
@@ -249,6 +249,40 @@ def cross_section_quantiles(spark, root):
                              {"p25": 0.25, "p50": 0.5, "p75": 0.75})
 
 
+def continuous_panel(spark, root):
+    """The clean panel with a row for every year and inner gaps interpolated."""
+    return series.fill_gaps(_clean(spark, root), ENTITY, "year", REPORT_MEASURES)
+
+
+def growth_forecast(spark, root, last_year: int = 2020, horizon: int = 5):
+    """Population and output per resident after `last_year`, from earlier values alone."""
+    return series.growth_forecast(_clean(spark, root), ENTITY, "year", ["population", "gdp_per_capita_usd"], last_year, horizon)
+
+
+def _grouped(spark, root, df):
+    """Rows of `df` of countries and regions, with the country of each region."""
+    members = _t(spark, root, "entities").where(F.col("kind") != "aggregate").select(ENTITY, "parent_code")
+    return df.join(members, ENTITY)
+
+
+def growth_contributions(spark, root):
+    """What each region adds to its country's growth in output, and each country to that of all."""
+    rows = _grouped(spark, root, kpis.derive_total(_clean(spark, root)))
+    return regions.growth_contributions(rows, ENTITY, "year", "parent_code", "population", "gdp_per_capita_usd", "gdp_total_usd")
+
+
+def regional_disparities(spark, root):
+    """How unequal output per resident is among a country's regions, and among countries, by year."""
+    rows = _clean(spark, root).where(F.col("gdp_per_capita_usd").isNotNull() & (F.col("population") > 0))
+    return regions.disparities(_grouped(spark, root, rows), ["parent_code", "year"], "gdp_per_capita_usd", "population")
+
+
+def structural_groups(spark, root, k: int = 4):
+    """Countries and regions grouped by their latest total output and output per resident."""
+    latest = latest_snapshot(spark, root).where((F.col("gdp_total_usd") > 0) & (F.col("gdp_per_capita_usd") > 0))
+    return regions.similar_entities(_grouped(spark, root, latest), ENTITY, ["gdp_total_usd", "gdp_per_capita_usd"], k)
+
+
 # ---- exchange rates --------------------------------------------------------
 
 def fx_flatten(spark, root):
@@ -416,6 +450,35 @@ def series_growth_long(spark, root):
     return feedplan.series_growth_long(_pages(spark, root))
 
 
+def suspect_values(spark, root):
+    """Values of the feed far outside their own series, such as a slipped decimal point."""
+    keys = list(feedplan.SERIES)
+    values = feedplan.FeedSeries(_pages(spark, root)).chosen_observations().where(F.col("value").isNotNull())
+    return series.suspect_values(values.select(*keys, "year", "value"), keys, "year")
+
+
+def constant_price_output(spark, root, base_year: int = 2015):
+    """Total output in prices of one year, per resident too, and the price level against that year."""
+    catalog = _catalog(spark, root).where(F.col("column_name").isin("population", "gdp_per_capita_usd", "gdp_growth_pct"))
+    panel = feedplan.catalog_panel(_pages(spark, root), catalog, ["population", "gdp_per_capita_usd", "gdp_growth_pct"])
+    panel = tables.materialize(kpis.derive_total(panel, out="nominal_usd").drop("country"), "panel")
+    real = series.constant_prices(panel, "request_code", "year", "nominal_usd", "gdp_growth_pct", base_year)
+    out = real.withColumnRenamed("real", "real_usd").join(panel, ["request_code", "year"], "left")
+    return out.select("request_code", "year", "nominal_usd", "real_usd",
+                      F.try_divide("real_usd", "population").alias("real_per_capita_usd"),
+                      F.try_divide(100 * F.col("nominal_usd"), F.col("real_usd")).alias("price_level"))
+
+
+def combined_panel(spark, root):
+    """One panel from the feed and the bulk files, with the source of each value."""
+    return feedplan.combined_panel(_pages(spark, root), _catalog(spark, root), _clean(spark, root), _t(spark, root, "entities"))
+
+
+def resume_requests(spark, root):
+    """Pages still to be requested for report series that are missing or were cut off."""
+    return feedplan.resume_requests(_pages(spark, root), _catalog(spark, root), _t(spark, root, "entities"))
+
+
 def value_revisions(spark, root):
     """Values changed between consecutive fetches of a series."""
     return feedplan.value_revisions(_pages(spark, root))
@@ -509,6 +572,13 @@ def indicator_report(spark, root):
     return _report_run(spark, root).report
 
 
+def report_changes(spark, root, since: str = "2026-12-01 00:00:00"):
+    """What the report of all pages changes in the one of the pages landed before `since`."""
+    pages, catalog, rates = _pages(spark, root), _catalog(spark, root), _t(spark, root, "fx_pages")
+    published = reportplan.indicator_report(pages.where(F.col("landed_at") < F.lit(since).cast("timestamp_ntz")), catalog, rates)
+    return reportplan.report_changes(published, reportplan.indicator_report(pages, catalog, rates))
+
+
 def select_currency(spark, root, currency_code: str = "EUR"):
     """The report's money measures in one currency under neutral names."""
     return reports.select_currency(_report(spark, root), ["country", "countryiso3code", "year"], currency_code)

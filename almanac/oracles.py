@@ -2,12 +2,14 @@
 query name, over the raw tables registered as views under their names."""
 
 from almanac import oracles_base as B
+from almanac.analysis_sql import ANALYSIS_SQL
 from almanac.plans.feed_sql import FEED_ORACLE_SQL
 from almanac.plans.report_sql import REPORT_ORACLE_SQL
 
 ORACLE_SQL: dict[str, str] = {
     **FEED_ORACLE_SQL,
     **REPORT_ORACLE_SQL,
+    **ANALYSIS_SQL,
     "clean_panel": B.CLEAN_PANEL_SQL,
     "drop_empty_rows": B.DROP_EMPTY_ROWS_SQL,
     "null_non_finite": B.NULL_NON_FINITE_SQL,

@@ -173,7 +173,7 @@ def catalog_panel(pages: DataFrame, catalog: DataFrame, columns: list[str]) -> D
     """Wide panel of every catalog indicator per (request_code, year); no
     entity is dropped. country is that of the first series in catalog order
     with a non-null country. `columns` are the catalog column names in order."""
-    feed = FeedSeries(pages)
+    feed = FeedSeries(pages, catalog)
     ordered = catalog.select("indicator_code", "column_name",
                              F.monotonically_increasing_id().alias("_ord"))
     obs = feed.chosen_observations().join(F.broadcast(ordered), "indicator_code")
@@ -183,6 +183,48 @@ def catalog_panel(pages: DataFrame, catalog: DataFrame, columns: list[str]) -> D
     return drop_empty_rows(wide, columns).select("request_code", "country", "year", *columns)
 
 
+def combined_panel(pages: DataFrame, catalog: DataFrame, bulk: DataFrame, entities: DataFrame) -> DataFrame:
+    """One panel from the feed and the clean `bulk` panel. Each report measure
+    has the feed's value or else the bulk one, and `<measure>_source` tells
+    which, so a failed series costs an entity nothing that the files know."""
+    feed = catalog_panel(pages, catalog.where(F.col("column_name").isin(*REPORT_MEASURES)), list(REPORT_MEASURES))
+    sides = [df.select(F.col(code).alias("entity_code"), "year", *[F.col(m).alias(f"_{side}_{m}") for m in REPORT_MEASURES])
+             for side, df, code in (("feed", feed, "request_code"), ("bulk", bulk, "entity_code"))]
+    # Either side has one row per entity and year at most.
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("entity_code", "year").agg(
+        *[F.max(f"_{side}_{m}").alias(f"_{side}_{m}") for side in ("feed", "bulk") for m in REPORT_MEASURES])
+    measures = [column for m in REPORT_MEASURES for column in (
+        F.coalesce(f"_feed_{m}", f"_bulk_{m}").alias(m),
+        F.when(F.col(f"_feed_{m}").isNotNull(), "feed").when(F.col(f"_bulk_{m}").isNotNull(), "bulk").alias(f"{m}_source"))]
+    named = both.join(entities.select("entity_code", "entity_name"), "entity_code", "left")
+    return drop_empty_rows(named.select("entity_code", "entity_name", "year", *measures))
+
+
+def resume_requests(pages: DataFrame, catalog: DataFrame, entities: DataFrame, per_page: int = 1000) -> DataFrame:
+    """What the next feed run has to request, one row per report series that is
+    missing or was cut off.
+
+    A series without usable data is read anew, from page 1 to an unknown last
+    page. One whose chosen fetch misses announced pages goes on after the last
+    kept page, with that fetch's page size, as another one would shift its records.
+    """
+    feed = FeedSeries(pages, report_catalog(catalog))
+    first, usable = F.col("page") == 1, F.col("kept") & F.col("is_object") & F.col("year").isNotNull()
+    state = feed.rows.groupBy("fetch_id").agg(
+        F.first("request_code").alias("request_code"), F.first("indicator_code").alias("indicator_code"),
+        F.min(F.when(first, F.col("fetched_at"))).alias("at"), F.min(F.when(first, F.col("page_id"))).alias("page_id"),
+        F.coalesce(F.max(F.when(F.col("kept"), F.col("page"))), F.lit(0)).alias("kept"), F.max("announced").alias("announced"),
+        F.coalesce(F.bool_or(usable), F.lit(False)).alias("usable")).where(F.col("at").isNotNull())
+    latest = F.max_by(F.struct("fetch_id", "page_id", "kept", "announced", "usable"), F.struct("at", "fetch_id"))
+    chosen = state.groupBy(*SERIES).agg(latest.alias("_last")).select(*SERIES, "_last.*").where("usable")
+    sizes = pages.select("page_id", F.col("per_page").alias("_size"))
+    known = request_grid(entities, catalog).select(*SERIES).join(chosen, list(SERIES), "left").join(sizes, "page_id", "left")
+    again = F.col("fetch_id").isNull()
+    return known.where(again | (F.col("kept") < F.col("announced"))).select(
+        *SERIES, "fetch_id", F.when(again, 1).otherwise(F.col("kept") + 1).alias("from_page"), F.col("announced").alias("to_page"),
+        F.when(again, per_page).otherwise(F.col("_size")).alias("per_page"))
+
+
 def series_growth_long(pages: DataFrame, window: int = 25) -> DataFrame:
     """Per series of every indicator: the chosen fetch's yearly values (first
     per year, nulls dropped) with change, percent change and trailing growth."""

@@ -110,3 +110,20 @@ def eur_latest_snapshot(report: DataFrame) -> DataFrame:
                                                  F.max_by(row, F.col("year")).alias("_r"))
     return latest.select(*REPORT_ENTITY, "year", "_r.gdp_total_eur", "_r.gdp_total_usd",
                          "_r.rate_usd_to_eur_avg")
+
+
+def report_changes(old: DataFrame, new: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    """Every value that was added, removed or changed from the `old` report to
+    the `new` one, one row per country, code, year and measure. Values within
+    `rel_tol` of each other are equal, and so are nulls, in keys too."""
+    measures = [c for c in REPORT_COLUMNS if c not in PANEL_KEYS]
+    sides = [df.select(*PANEL_KEYS, *[F.col(m).alias(f"{side}_{m}") for m in measures]) for side, df in (("old", old), ("new", new))]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*PANEL_KEYS).agg(
+        *[F.max(f"{side}_{m}").alias(f"{side}_{m}") for side in ("old", "new") for m in measures])
+    values = both.select(*PANEL_KEYS, F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"old_{m}").alias("old_value"), F.col(f"new_{m}").alias("new_value")) for m in measures])))
+    a, b = F.col("old_value"), F.col("new_value")
+    change = (F.when(a.isNull() & b.isNotNull(), "added").when(a.isNotNull() & b.isNull(), "removed")
+              .when(F.abs(a - b) > rel_tol * F.greatest(F.abs(a), F.abs(b)), "changed"))
+    return values.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        *PANEL_KEYS, "measure", "change", "old_value", "new_value")

@@ -148,6 +148,22 @@ def record_quarantine(pages: DataFrame) -> DataFrame:
                     F.when(F.col("is_object"), F.col("date")).alias("date")))
 
 
+def quarantine_rows(pages: DataFrame) -> DataFrame:
+    """What `page_quarantine` and `record_quarantine` set aside, in one parse and
+    without a shuffle: a row with null position for an unusable response, and
+    one for each record of a good page that gives no observation. Each response
+    counts by itself, so this runs on a stream as on a table."""
+    parsed = parse_pages(pages)
+    rows = with_record_fields(parsed.select(
+        "page_id", "fetch_id", "request_code", "indicator_code", "landed_at", "http_status", page_issue(parsed).alias("_issue"),
+        F.posexplode_outer("records").alias("position", "item")))
+    record = F.when(F.col("position").isNotNull(), F.when(~F.col("is_object"), "not_object")
+                    .when(strict_year(F.col("date")).isNull(), "bad_date"))
+    return rows.withColumn("reason", F.coalesce("_issue", record)).where(F.col("reason").isNotNull()).select(
+        "page_id", "position", "fetch_id", "request_code", "indicator_code", "landed_at", "http_status", "reason",
+        F.when(F.col("is_object"), F.col("date")).alias("date"))
+
+
 def kept_page_flags(rows: DataFrame) -> DataFrame:
     """Mark the kept pages of each fetch on rows carrying (page_id, fetch_id,
     page, pages_announced) of good pages.
