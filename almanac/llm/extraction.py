@@ -13,6 +13,7 @@ that never hold prose, such as scripts, menus and forms, are left out.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -70,8 +71,8 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines = [Line()]
         self.open: list[tuple[str, bool, bool, int, int]] = []  # tag, left out, in a main element, hinted elements, region
+        self.counts: Counter[str] = Counter()  # open elements of each tag
         self.regions = 0
-        self.links = 0
 
     def _next(self, heading: bool = False) -> None:
         if self.lines[-1].text:
@@ -81,7 +82,7 @@ class _Lines(HTMLParser):
         line.heading = heading
 
     def _close(self, at: int) -> None:
-        self.links -= sum(x[0] == "a" for x in self.open[at:])
+        self.counts.subtract(x[0] for x in self.open[at:])
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -107,7 +108,7 @@ class _Lines(HTMLParser):
             self.regions += 1
             region = self.regions
         self.open.append((tag, out, main, hints, region))
-        self.links += tag == "a"
+        self.counts[tag] += 1
         if tag in INLINE:
             self.lines[-1].tags += 1
         else:
@@ -117,10 +118,11 @@ class _Lines(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self._close(i)
-                break
+        if self.counts[tag]:  # what the search passes gets closed, so it is linear over a page
+            i = len(self.open) - 1
+            while self.open[i][0] != tag:
+                i -= 1
+            self._close(i)
         if tag not in INLINE:
             self._next()
 
@@ -129,7 +131,7 @@ class _Lines(HTMLParser):
             line = self.lines[-1]
             if line.text or not data.isspace():
                 line.text.append(data)
-                if self.links > 0:
+                if self.counts["a"]:
                     line.linked += len(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:

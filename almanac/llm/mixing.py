@@ -148,6 +148,11 @@ def mix_documents(docs: DataFrame, seed: int = 0, key: str = "doc_id", **options
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, with weights
-    5, 2 and 1 in turn and no document more than three times."""
-    taken, _ = plan_mix(spark.read.parquet(f"{root}/documents.parquet"))
-    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+    5, 2 and 1 in turn and no document more than three times. They are counted
+    from the copies dealt to `shards`, the output shards of each copy."""
+    taken, places = plan_mix(spark.read.parquet(f"{root}/documents.parquet"))
+    # A block has few copies; each document goes where those of its block do.
+    dealt = places.groupBy("source_id", "block").agg(F.collect_list(F.struct("copy", "shard")).alias("dealt"))
+    own = F.filter(F.coalesce("dealt", F.array()), lambda x: x["copy"] <= F.col("copies"))
+    mixed = taken.join(dealt, ["source_id", "block"], "left").withColumn("shards", F.array_sort(F.transform(own, lambda x: x["shard"])))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "source", "shards")

@@ -23,6 +23,9 @@ from almanac.tables import ship_package
 
 #: Cells that words are hashed into.
 CELLS = 1 << 18
+#: Number of sentences at which what sentences without any evidence add to a
+#: document reaches half of its most, so that a text is not toxic for its length.
+HALF_LENGTH = 200
 _ENDS = np.zeros(256, bool)
 _ENDS[[0x0A, *b".!?"]] = True
 
@@ -137,7 +140,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]
 
     Adds to the `keep` columns: score (0 to 1; 0 for a null text or one
     without words), predicted (1 if score >= 0.5) and sentences, the texts of
-    all sentences that are toxic by themselves, worst first.
+    all sentences that are toxic by themselves, worst first; a document
+    predicted toxic has at least its worst one.
     """
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(model)
@@ -153,9 +157,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]
         _, once = np.unique(owner[rows] * CELLS + cells[rows], return_index=True)
         logits = model.value.bias + np.bincount(owner[rows[once]], weight[rows[once]], len(firsts))
         bounds = np.searchsorted(firsts, words.bounds)
-        scores = np.clip(-np.expm1(-_noisy_or(logits, bounds)), 0, 1)
+        empty, count = np.logaddexp(0, model.value.bias), np.diff(bounds)
+        scores = np.clip(-np.expm1(-(_noisy_or(logits, bounds) - empty * count * count / (count + HALF_LENGTH))), 0, 1)
         found: list[list[tuple[int, int]]] = [[] for _ in range(len(part))]
-        toxic = np.flatnonzero(logits >= 0)
+        # Sentences that are toxic only together are named by the worst of them.
+        worst = [a + logits[a:b].argmax() for a, b, s in zip(bounds, bounds[1:], scores) if s >= 0.5]
+        toxic = np.union1d(np.flatnonzero(logits >= 0), worst).astype(np.int64)
         for i in toxic[np.argsort(-logits[toxic], kind="stable")]:
             last = firsts[i + 1] if i + 1 < len(firsts) else len(words.starts)
             found[np.searchsorted(bounds, i, side="right") - 1].append((int(words.starts[firsts[i]]), int(words.ends[last - 1])))

@@ -11,7 +11,7 @@ import pandas as pd
 from almanac.llm import similar_texts
 from almanac.llm.fingerprints import likeness, next_keys, sample_texts
 from almanac.llm.links import components
-from almanac.llm.mixing import mix_documents, plan_mix
+from almanac.llm.mixing import mix_documents, plan_mix, source_mix
 from almanac.llm.packing import END, pack_documents, plan_cuts
 from almanac.llm.similar_texts import similar_groups
 from almanac.llm.similar_vectors import audit_recall, similar_vector_groups
@@ -158,3 +158,11 @@ def test_near_copies_in_crowded_signatures(spark, monkeypatch):
     rows += [(100 + i, rows[i][1] + " and more") for i in range(0, 60, 7)]
     found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(rows)
+
+
+def test_dealt_copies_equal_the_plan(spark, tmp_path):
+    # Texts made up for the test; some sources hold more words than others.
+    docs = spark.createDataFrame([(i, "w " * (i % 40), "abc"[i % 7 % 3] if i % 11 else None) for i in range(600)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    planned = {r.doc_id: r.size * r.copies for r in plan_mix(docs)[0].collect()}
+    assert {r.doc_id: r.taken for r in source_mix(spark, str(tmp_path)).collect()} == planned
