@@ -35,7 +35,7 @@ OTHER = frozenset("head title script style noscript template nav footer aside fo
                   "svg canvas audio video menu dialog".split())
 #: Words in class, id and role attributes of parts that mostly aren't the main text.
 HINTS = frozenset("ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-                  "complementary consent contentinfo cookie cookies copyright disqus disclaimer dialog discussion footer gdpr "
+                  "complementary consent contentinfo cookie cookies copyright disqus disclaimer dialog discussion feedback footer gdpr "
                   "masthead menu menubar modal nav navbar navigation newsletter notice notification outbrain pagination pager "
                   "popup promo promoted promotion recommended related reply replies respond search share sharing sidebar "
                   "signup social sponsor sponsored subscribe taboola tags toolbar widget".split())
@@ -58,7 +58,7 @@ class Line:
     text: list[str] = field(default_factory=list)
     tags: int = 0
     linked: int = 0
-    main: bool = False
+    main: int = 0  # innermost main element, from 1
     hints: int = 0
     region: int = 0
     heading: bool = False
@@ -70,7 +70,7 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines = [Line()]
-        self.open: list[tuple[str, bool, bool, int, int]] = []  # tag, left out, in a main element, hinted elements, region
+        self.open: list[tuple[str, bool, int, int, int]] = []  # tag, left out, main element, hinted elements, region
         self.counts: Counter[str] = Counter()  # open elements of each tag
         self.regions = 0
 
@@ -78,7 +78,7 @@ class _Lines(HTMLParser):
         if self.lines[-1].text:
             self.lines.append(Line())
         line = self.lines[-1]
-        line.main, line.hints, line.region = self.open[-1][2:] if self.open else (False, 0, 0)
+        line.main, line.hints, line.region = self.open[-1][2:] if self.open else (0, 0, 0)
         line.heading = heading
 
     def _close(self, at: int) -> None:
@@ -100,13 +100,13 @@ class _Lines(HTMLParser):
                     break
                 if name not in INLINE:
                     break
-        out, main, hints, region = self.open[-1][1:] if self.open else (False, False, 0, 0)
-        main = main or tag in MAIN
+        out, main, hints, region = self.open[-1][1:] if self.open else (False, 0, 0, 0)
         out = out or tag in OTHER or tag == "header" and not main or _is_hidden(attrs)
         hints += tag not in INLINE and tag not in ("html", "body") and _is_hinted(attrs)
         if tag in REGION:
             self.regions += 1
             region = self.regions
+            main = region if tag in MAIN else main
         self.open.append((tag, out, main, hints, region))
         self.counts[tag] += 1
         if tag in INLINE:
@@ -166,7 +166,8 @@ def main_text(html: str | None, sigma: float = 1.5, threshold: float = 0.5) -> s
     Content lines have a smoothed and weighted ratio of `threshold` times the
     mean or more, where the mean weighs lines by their text. A region whose
     text is content for the most part counts with its other lines, except for
-    links. Headings and short gaps between content count too.
+    links; an article or main element also with links right under a heading, so
+    that it keeps its lists of sources. Headings and short gaps between content count too.
     """
     parser = _Lines()
     parser.feed(html or "")
@@ -178,7 +179,7 @@ def main_text(html: str | None, sigma: float = 1.5, threshold: float = 0.5) -> s
     own = np.maximum(sizes - [x.linked for x, _ in lines], 0)
     main = np.array([x.main for x, _ in lines])
     hints = np.array([x.hints for x, _ in lines])
-    weight = np.where(main, MAIN_WEIGHT, 1.0)
+    weight = np.where(main > 0, MAIN_WEIGHT, 1.0)
     # The main text itself can be in a hinted element; only further ones count against a line.
     beyond = np.maximum(hints - np.bincount(hints, own * weight * HINT_WEIGHT ** hints).argmax(), 0)
     weight *= BEYOND_WEIGHT ** beyond
@@ -189,7 +190,12 @@ def main_text(html: str | None, sigma: float = 1.5, threshold: float = 0.5) -> s
         content &= prose
     regions = np.array([x.region for x, _ in lines])
     chosen = np.bincount(regions, sizes * content) > 0.5 * np.bincount(regions, sizes)
-    keep = content | chosen[regions] & prose
+    plain = sizes * (beyond == 0)
+    whole = np.bincount(main, plain * content) > 0.5 * np.bincount(main, plain)
+    headed = np.zeros(len(lines), bool)  # links with only links between them and a heading
+    for i in range(1, len(lines)):
+        headed[i] = not prose[i] and main[i] == main[i - 1] and (lines[i - 1][0].heading or headed[i - 1])
+    keep = content | chosen[regions] & prose | whole[main] & (main > 0) & (beyond == 0) & (prose | headed)
     at = np.flatnonzero(keep)
     for a, b in zip(at, at[1:]):
         if b - a <= 3:

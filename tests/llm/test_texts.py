@@ -82,6 +82,17 @@ def test_main_text_is_chosen_by_its_ratio():
     assert main_text(f"<article>{text}<ul>{menu}</ul></article>") == " ".join(story)
 
 
+def test_articles_keep_tables_and_sources_but_no_feedback():
+    prose = "".join(f"<p>Part {i} tells at some length what the harbour looked like that morning, and why nobody had expected the boats.</p>"
+                    for i in range(3))
+    table = "<table><tr><td>1</td><td>22</td></tr><tr><td>333</td><td>4</td></tr><tr><td>55</td><td>66</td></tr></table>"
+    sources = "<h2>Sources</h2><ul>" + "".join(f"<li><a href=x>Harbour log {i}</a></li>" for i in range(6)) + "</ul>"
+    feedback = "<div class=user-feedback>" + "<p>I said so last year already, and nobody wanted to listen to me then.</p>" * 5 + "</div>"
+    for page in (f"<article>{prose}{table}{sources}{feedback}</article>", f"<article>{prose}{table}{sources}</article>{feedback}"):
+        text = main_text(f"<body><nav><a href=/>Home</a></nav>{page}</body>")
+        assert text.startswith("Part 0") and text.endswith("boats. 1 22 333 4 55 66 Sources " + " ".join(f"Harbour log {i}" for i in range(6)))
+
+
 def test_words_are_encoded_as_in_whole_texts(ranks):
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
