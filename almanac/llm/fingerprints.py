@@ -1,8 +1,8 @@
 """Fingerprints of documents by consistent weighted sampling.
 
-The terms of a text are its phrases, weighted by the characters they cover. A
-phrase ends after punctuation or a word that ends in n, so its ends depend on
-the words beside them alone, and an edit changes few phrases. For
+The terms of a text are its phrases, weighted by the UTF-8 bytes they cover.
+Where a phrase ends depends on the characters beside that place alone, so an
+edit changes few phrases; every script has such places, also without spaces. For
 every position of the fingerprint, each term draws three numbers that depend on
 the term alone: r and c from the gamma distribution of shape 2, and b from 0 to
 1. With the weight w they give
@@ -27,8 +27,12 @@ from pyspark.sql import functions as F
 
 from almanac.tables import materialize
 
-#: White space that ends a phrase: after punctuation or an n.
-PHRASE_END = r"(?<=[n.,;:!?])[\x20\x09-\x0D]+"
+#: Ends of phrases, in a text whose UTF-8 bytes are read as characters: white
+#: space after punctuation or an f, n or v, or before a k or s; one in eight
+#: characters beyond ASCII; and some letters and digits in words of over 24 bytes.
+PHRASE_END = (r"(?<=[fnv.,;:!?])[\x20\x09-\x0D]+|[\x20\x09-\x0D]+(?=[ks])"
+              r"|(?<=[\x87\x8F\x97\x9F\xA7\xAF\xB7\xBF])(?![\x80-\xBF])"
+              r"|(?<=[cfknsv27])(?<=[\x21-\x7E]{24})")
 #: Samples of a fingerprint: so many are drawn from a row, for so many rows of
 #: each term. Longer rows would need methods too large for the JVM to compile.
 DRAWS, LANES = 4, 8
@@ -66,9 +70,11 @@ def sample_texts(texts: DataFrame, keys: list[str]) -> DataFrame:
     """Fingerprints of `texts` (`keys`, text): `keys` and samples, an array.
 
     A null text counts as empty, and all empty texts are equal. If `texts` is
-    partitioned by some of `keys`, nothing is shuffled.
+    partitioned by some of `keys`, nothing is shuffled. Repeated keys count as
+    one text; no columns but `keys` are kept, so other names cannot clash.
     """
-    terms = texts.select(*keys, F.explode(F.split(F.lower(F.coalesce("text", F.lit(""))), PHRASE_END)).alias("phrase"))
+    by_byte = F.decode(F.encode(F.lower(F.coalesce("text", F.lit(""))), "UTF-8"), "ISO-8859-1")
+    terms = texts.select(*keys, F.explode(F.split(by_byte, PHRASE_END)).alias("phrase"))
     weighted = (terms.select(*keys, F.xxhash64("phrase").alias("term"), (F.char_length("phrase") + 1).alias("size"))
                 .groupBy(*keys, "term").agg(F.sum("size").alias("weight")))
     lanes = weighted.select(*keys, "term", F.log("weight").alias("log_weight"), F.explode(F.array(*map(F.lit, range(LANES)))).alias("lane"))

@@ -77,6 +77,22 @@ def test_likeness_follows_the_weighted_overlap(spark):
     assert near[0, 2] == near[3, 4] == 1 and abs(near[0, 1] - 1 / 3) < 0.3 and near[0, 3] == 0
 
 
+def test_likeness_on_average_and_after_a_small_edit_in_every_script(spark):
+    draw = random.Random(3)
+    texts = ["".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(4000)),
+             " ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 8))) for _ in range(800)),
+             "".join(chr(draw.randrange(0x0E01, 0x0E2F)) for _ in range(4000)),
+             "".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789+/", k=8000))]
+    pairs = [(text, text[:1500] + "#" + text[1501:]) for text in texts]
+    phrases = [f"alpha{i} beta{i} gamman" for i in range(4000)]
+    pairs += [tuple(" ".join(phrases[at:at + 50]) for at in (100 * i, 100 * i + 25)) for i in range(36)]
+    rows = [(i, side, text) for i, pair in enumerate(pairs) for side, text in enumerate(pair)]
+    found = {(r.i, r.side): r.samples for r in sample_texts(spark.createDataFrame(rows, "i long, side int, text string"), ["i", "side"]).collect()}
+    near = [np.mean(np.equal(found[i, 0], found[i, 1])) for i in range(len(pairs))]
+    assert min(near[:len(texts)]) > 0.9, near
+    assert abs(np.mean(near[len(texts):]) - 1 / 3) < 0.05, near
+
+
 def test_next_key_wraps_around(spark):
     keys = [5, 1, 9, 3, 70, 20]
     found = next_keys(spark.createDataFrame([(k,) for k in keys], "k long"), "k").collect()
