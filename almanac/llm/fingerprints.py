@@ -30,7 +30,7 @@ from almanac.tables import materialize
 #: Ends of phrases, in a text whose UTF-8 bytes are read as characters: white
 #: space after punctuation or an f, n or v, or before a k or s; one in eight
 #: characters beyond ASCII; and some letters and digits in words of over 24 bytes.
-PHRASE_END = (r"(?<=[fnv.,;:!?])[\x20\x09-\x0D]+|[\x20\x09-\x0D]+(?=[ks])"
+PHRASE_END = (r"(?<=[fnv.,;:!?])[\x20\x09-\x0D]+|(?<![\x20\x09-\x0D])[\x20\x09-\x0D]++(?=[ks])"
               r"|(?<=[\x87\x8F\x97\x9F\xA7\xAF\xB7\xBF])(?![\x80-\xBF])"
               r"|(?<=[cfknsv27])(?<=[\x21-\x7E]{24})")
 #: Samples of a fingerprint: so many are drawn from a row, for so many rows of
