@@ -136,6 +136,30 @@ def test_csv_round_trip_keeps_text(spark):
     assert [tuple(r) for r in back] == sorted(rows, key=lambda r: (r[0], r[2]))
 
 
+def test_csv_is_written_and_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    # Names are made up; some run over lines, and some lines look like records.
+    names = ["plain", 'two\nlines', '"\n"', "a\n1,b,2\n\nc", "", None, 'say "x"', "\r\n"]
+    rows = [(i, names[i * i % 8] if i % 3 else "plain", i / 7) for i in range(400)]
+    split = {"spark.sql.files.maxPartitionBytes": "900b", "spark.sql.files.openCostInBytes": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before, join, parts = {k: spark.conf.get(k) for k in split}, sinks._join_files, []
+    monkeypatch.setattr(sinks, "_join_files", lambda spark, head, folder: (parts.append(len([f for f in os.listdir(folder) if f.endswith(".csv")])), join(spark, head, folder)))
+    try:
+        for k, v in split.items():
+            spark.conf.set(k, v)
+        for kept in (rows, [r for r in rows if r[1] == "plain"], rows[:1], []):
+            df = spark.createDataFrame(kept[::-1], "k int, name string, x double").repartition(5)
+            path = str(tmp_path / "out")
+            sinks.write_single_csv(df, path, ["k"])
+            assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1 and os.listdir(tmp_path) == ["out"]
+            back = sinks.read_csv(spark, path, df.schema)
+            assert [tuple(r) for r in back.collect()] == kept
+            if len(kept) > 100:
+                assert parts[-1] > 4 and back.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_keyed_store_merge_is_idempotent(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="almanac-store-"), "store")
     store = KeyedStore(spark, path, ["k"], ["t"], buckets=4)
