@@ -22,9 +22,7 @@ def land_observations(pages: DataFrame, path: str) -> None:
     rows = materialize(P.landed_rows(pages), "landed")
     flagged = P.kept_page_flags(rows.where("page_issue IS NULL").repartition("fetch_id"))
     P.observations(flagged).write.mode("overwrite").parquet(f"{path}/observations")
-    record_issue = (F.when(F.col("position").isNull(), F.lit(None).cast("string"))
-                    .when(~F.col("is_object"), "not_object").when(F.col("year").isNull(), "bad_date"))
-    aside = rows.select("page_id", "position", F.coalesce("page_issue", record_issue).alias("reason"), "date")
+    aside = rows.select("page_id", "position", P.landed_issue().alias("reason"), "date")
     aside.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{path}/quarantine")
 
 

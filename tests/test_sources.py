@@ -11,6 +11,7 @@ from almanac import schemas
 from almanac.plans import feed as feedplan
 from almanac.plans.store import KeyedStore
 from almanac.sources import fx, pages as P, sinks
+from almanac.streaming.feeds import PageIngest
 
 T0 = dt.datetime(2026, 10, 1, 12, 0, 0)
 
@@ -123,6 +124,22 @@ def test_rate_pages(spark):
     assert reasons == ["bad_date", "bad_rate", "http_error", "no_eur", "no_eur"]
 
 
+def test_stream_parses_each_page_once_and_late_pages_wait(spark, tmp_path, monkeypatch):
+    # Invented pages: page 2 of fetch 1 lands before page 1, and fetch 2 is unreadable.
+    early = page_rows(spark, [(1, 1, "AAA", "POP", 2, 200, body([rec("2002", 2), 7], 2)), (2, 2, "AAA", "GDP", 1, 200, "<html>")])
+    late = page_rows(spark, [(3, 1, "AAA", "POP", 1, 200, body([rec("2001", 1)], 2)), (4, 3, "BBB", "POP", 1, 200, body([]))])
+    parse, parsed = P.parse_pages, []
+    monkeypatch.setattr(P, "parse_pages", lambda pages: (parsed.append(1), parse(pages))[1])
+    ingest = PageIngest(spark, str(tmp_path))
+    ingest.process(early, 0)
+    assert ingest.observations().count() == 0
+    for _ in range(2):  # a batch repeated after a stop changes nothing
+        ingest.process(late, 1)
+        assert {(r.page_id, r.position, r.year, r.value) for r in ingest.observations().collect()} == {(1, 0, 2002, 2.0), (3, 0, 2001, 1.0)}
+        assert sorted(tuple(r) for r in ingest.quarantined().select("page_id", "reason").collect()) == [(1, "not_object"), (2, "not_json")]
+    assert len(parsed) == 3
+
+
 def test_csv_round_trip_keeps_text(spark):
     rows = [("a,b", ' "quoted" ', 1, 1.05e7, None), ("plain", "  spaces  ", 2, -0.5, 3.0), ("c", "", 1, None, None), ("d", None, 1, 0.1, 1e-300),
             ("e", 'two\nlines, "three"\r\nfour\r', 1, 1.0, 1.0), ("f", "\\", 1, 1.0, 1.0), ("g", "#\t", 1, 1.0, 1.0), ("h", " ", 1, 1.0, 1.0)]
