@@ -3,9 +3,11 @@
 import os
 
 import pandas as pd
+import pytest
 
 from almanac import jobs, tables
 from almanac.plans.report import REPORT_COLUMNS, run_indicator_report
+from almanac.sources import sinks
 from tests.conftest import data_root
 
 
@@ -29,3 +31,17 @@ def test_run_without_entities_writes_nothing(spark, tmp_path):
     run = run_indicator_report(pages.where("http_status = 404"), catalog, rates, out)
     assert (run.written, run.n_rows, run.n_entities) == (False, 0, 0) and not os.listdir(tmp_path)
     assert jobs.indicator_report(spark, root).columns == list(REPORT_COLUMNS)
+
+
+@pytest.mark.parametrize("job", [jobs.indicator_report])
+def test_no_task_writes_the_whole_report(spark, monkeypatch, job):
+    join, parts = sinks._join_files, []
+    monkeypatch.setattr(sinks, "_join_files", lambda spark, head, folder: (
+        parts.append([os.path.getsize(os.path.join(folder, x)) for x in os.listdir(folder) if x.endswith(".csv")]), join(spark, head, folder)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        job(spark, os.path.join(data_root(), "sf0.001")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    report = parts[0]
+    assert len(report) > 4 and max(report) < sum(report) / 2
