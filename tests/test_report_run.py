@@ -33,7 +33,7 @@ def test_run_without_entities_writes_nothing(spark, tmp_path):
     assert jobs.indicator_report(spark, root).columns == list(REPORT_COLUMNS)
 
 
-@pytest.mark.parametrize("job", [jobs.indicator_report])
+@pytest.mark.parametrize("job", [jobs.indicator_report, jobs.run_summary])
 def test_no_task_writes_the_whole_report(spark, monkeypatch, job):
     join, parts = sinks._join_files, []
     monkeypatch.setattr(sinks, "_join_files", lambda spark, head, folder: (
